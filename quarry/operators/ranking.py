@@ -50,3 +50,26 @@ def ordered_members(df: DataFrame, group: Sequence[str], fields: Sequence[str],
               .agg(F.sort_array(F.collect_list(item)).alias("_items"))
               .withColumn(alias, F.transform("_items", lambda e: e["v"]))
               .drop("_items"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column | str], out_col: str = "pos",
+                      partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in ``order`` without funnelling them through one task.
+
+    Rows are range-partitioned on the order, numbered inside each range partition, and
+    shifted by the row counts of the preceding partitions (one small row per partition).
+    ``order`` must be a total order for the numbering to be deterministic.
+    """
+    ordered = _orders(order)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *ordered)
+                .withColumn("_pid", F.spark_partition_id())
+                .persist())
+    local = ranged.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*ordered)))
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_pid")
+                 .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("long"))
+                 .drop("_pid", "_rn", "_off"))

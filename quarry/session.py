@@ -42,6 +42,19 @@ def build_session(master: str | None = None, app_name: str = "quarry",
     return builder.getOrCreate()
 
 
+def ship_library_code() -> None:
+    """Pickle this package's functions by value when they run in Python workers.
+
+    Tasks that call back into Python (per-partition writers, pandas batch functions) then
+    work on executors where the package is not installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["quarry"])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 

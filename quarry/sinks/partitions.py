@@ -7,6 +7,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from quarry.session import ship_library_code
+
+ship_library_code()
+
 
 def write_each_partition(df: DataFrame, open_writer: Callable[[int], Any],
                          write_batch: Callable[[Any, list[tuple]], None],
