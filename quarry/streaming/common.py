@@ -28,14 +28,23 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     The path is used as a glob so that a table stored as one file streams too; files
     that later appear under a folder are picked up as new data.
     """
-    if not any(ch in path for ch in "*?["):
-        path = path.rstrip("/") + "*"
+    if not any(ch in path for ch in "*?[") and _is_file(spark, path):
+        # A one-character class turns the exact file name into a glob matching only it.
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file (checked through the Hadoop FileSystem API)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    values: Sequence[str]) -> DataFrame:
     """Per key: the smallest (order..., values...) seen so far and the batch marks.
