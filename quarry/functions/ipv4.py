@@ -15,15 +15,17 @@ IPV4_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 
 
 def ipv4_to_long(text: Column) -> Column:
-    """Address number in 0..4294967295, or NULL for malformed text."""
-    parts = F.split(text, r"\.", -1)
-    octets = [F.get(parts, i).try_cast("long") for i in range(4)]
-    in_range = octets[0] <= 255
-    for octet in octets[1:]:
-        in_range = in_range & (octet <= 255)
-    number = (F.shiftleft(octets[0], 24) + F.shiftleft(octets[1], 16)
-              + F.shiftleft(octets[2], 8) + octets[3])
-    return F.when(text.rlike(IPV4_PATTERN) & in_range, number)
+    """Address number in 0..4294967295, or NULL for malformed text.
+
+    One split and one fold over the four octets: the number is built as
+    ((a*256 + b)*256 + c)*256 + d and becomes NULL as soon as an octet exceeds 255.
+    """
+    def step(acc: Column, octet: Column) -> Column:
+        value = octet.cast("long")
+        return F.when(value <= 255, acc * 256 + value)
+
+    number = F.aggregate(F.split(text, r"\.", -1), F.lit(0).cast("long"), step)
+    return F.when(text.rlike(IPV4_PATTERN), number)
 
 
 def long_to_ipv4(number: Column) -> Column:

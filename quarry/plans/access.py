@@ -29,28 +29,36 @@ from quarry.sinks.files import write_json_lines, write_parquet
 BLOCK_BITS = 16
 
 
-def line_fields(line: Column | str = "line") -> dict[str, Column]:
-    """Columns parsed from an access line (NULL where the line is too short)."""
-    line = F.col(line) if isinstance(line, str) else line
-    parts = split_fields(line, "|")
-    n = F.size(parts)
-    client = F.when(line.isNotNull() & (n >= 2), F.get(parts, 1))
-    return {
-        "event_ts": compact_utc_timestamp(F.get(parts, 0)),
-        "client": client,
-        "ip_num": ipv4_to_long(client),
-        "host": F.when(n >= 3, F.get(parts, 2)),
-        "path": F.when(n >= 4, F.get(parts, 3)),
-        "n_fields": F.when(line.isNotNull(), n),
-    }
+LINE_FIELDS = ("event_ts", "client", "ip_num", "host", "path", "n_fields")
+
+
+def with_line_fields(access: DataFrame, *names: str) -> DataFrame:
+    """``access`` plus the named fields parsed from its ``line`` column.
+
+    Fields: event_ts (UTC instant from field 0), client (field 1 text), ip_num (client as
+    an address number), host (field 2), path (field 3), n_fields.  Parsing is staged --
+    split once, then fields, then the address -- so each step is computed once per row.
+    """
+    base = access.columns
+    parts = access.select(*base, split_fields(F.col("line"), "|").alias("_f"))
+    n = F.size("_f")
+    fields = parts.select(
+        *base,
+        F.when(F.col("line").isNotNull(), n).alias("n_fields"),
+        compact_utc_timestamp(F.get("_f", 0)).alias("event_ts"),
+        F.when(F.col("line").isNotNull() & (n >= 2), F.get("_f", 1)).alias("client"),
+        F.when(n >= 3, F.get("_f", 2)).alias("host"),
+        F.when(n >= 4, F.get("_f", 3)).alias("path"))
+    full = fields.withColumn("ip_num", ipv4_to_long(F.col("client")))
+    return full.select(*dict.fromkeys([*base, *names]))
 
 
 def parse_access(access: DataFrame) -> DataFrame:
     """One row per access row: req_id, ingest_ts, event_ts, client, ip_num, ok."""
-    f = line_fields()
-    return access.select("req_id", "ingest_ts", f["event_ts"].alias("event_ts"),
-                         f["client"].alias("client"), f["ip_num"].alias("ip_num"),
-                         f["ip_num"].isNotNull().alias("ok"))
+    parsed = with_line_fields(access.select("req_id", "ingest_ts", "line"),
+                              "event_ts", "client", "ip_num")
+    return parsed.select("req_id", "ingest_ts", "event_ts", "client", "ip_num",
+                         F.col("ip_num").isNotNull().alias("ok"))
 
 
 def dedup_access(access: DataFrame) -> DataFrame:
@@ -61,15 +69,16 @@ def dedup_access(access: DataFrame) -> DataFrame:
     return out.withColumnRenamed("ingest_ts", "first_ingest_ts")
 
 
-def requests(access: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """One row per req_id with ``columns`` parsed from its earliest delivery.
+def requests(access: DataFrame, names: list[str]) -> DataFrame:
+    """One row per req_id with the ``names`` fields parsed from its earliest delivery.
 
-    Only the parsed columns travel through the shuffle, not the whole line.  Deliveries of
+    Only the parsed fields travel through the shuffle, not the whole line.  Deliveries of
     one req_id with the same ingest_ts are copies of one line, so ordering by ingest_ts and
     then the parsed values picks the same delivery as ordering by ingest_ts and line.
     """
-    names = list(columns)
-    parsed = access.select("req_id", "ingest_ts", *[c.alias(n) for n, c in columns.items()])
+    parsed = with_line_fields(access.select("req_id", "ingest_ts", "line"), "req_id",
+                              "ingest_ts", *names).drop("line")
+    parsed = parsed.select("req_id", "ingest_ts", *names)
     out = first_per_key(parsed, ["req_id"], order=["ingest_ts", *names],
                         values=["ingest_ts", *names])
     return out.withColumnRenamed("ingest_ts", "first_ingest_ts")
@@ -102,10 +111,7 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def located_requests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Requests of the access log with ip_num, province, status and ``extra`` fields."""
-    f = line_fields()
-    cols = {"ip_num": f["ip_num"]}
-    cols.update({name: f[name] for name in extra})
-    reqs = requests(read_table(spark, tables_dir, "access_log"), cols)
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["ip_num", *extra])
     return locate(reqs, _rules(spark, tables_dir))
 
 
@@ -119,9 +125,9 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ipv4_to_long_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct client texts with their address number, converted by the SQL function."""
     fn = register_ipv4_sql(spark)
-    clients = (read_table(spark, tables_dir, "access_log")
-               .select(line_fields()["client"].alias("client"))
-               .where(F.col("client").isNotNull()).distinct())
+    clients = (with_line_fields(read_table(spark, tables_dir, "access_log").select("line"),
+                                "client")
+               .select("client").where(F.col("client").isNotNull()).distinct())
     return clients.select("client", F.call_function(fn, F.col("client")).alias("ip_num"))
 
 
@@ -133,8 +139,7 @@ def access_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_join_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (request, containing rule) pair."""
-    f = line_fields()
-    reqs = requests(read_table(spark, tables_dir, "access_log"), {"ip_num": f["ip_num"]})
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["ip_num"])
     return range_join(reqs.select("req_id", "ip_num"), "ip_num", _rules(spark, tables_dir),
                       how="inner").select("req_id", "ip_num", "lo", "hi", "province")
 
@@ -147,20 +152,19 @@ def range_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests without a usable client address, with a reason; written as a table."""
-    reqs = dedup_access(read_table(spark, tables_dir, "access_log"))
-    f = line_fields()
+    reqs = with_line_fields(dedup_access(read_table(spark, tables_dir, "access_log")),
+                            "req_id", "line", "n_fields", "ip_num")
     reason = (F.when(F.col("line").isNull(), F.lit("null_line"))
-              .when(f["n_fields"] < 2, F.lit("few_fields"))
-              .when(f["ip_num"].isNull(), F.lit("bad_address")))
+              .when(F.col("n_fields") < 2, F.lit("few_fields"))
+              .when(F.col("ip_num").isNull(), F.lit("bad_address")))
     bad = reqs.select("req_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
     return write_parquet(bad, work_dir(spark, "quarantine", "access_log", input_tag(tables_dir)))
 
 
 def province_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row health report of the address lookup."""
-    access = read_table(spark, tables_dir, "access_log")
-    f = line_fields()
-    parsed = access.select("req_id", "ingest_ts", f["ip_num"].alias("ip_num"))
+    access = read_table(spark, tables_dir, "access_log").select("req_id", "ingest_ts", "line")
+    parsed = with_line_fields(access, "req_id", "ingest_ts", "ip_num")
     per_req = first_per_key(parsed, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"],
                             count_as="copies")
     located = locate(per_req, _rules(spark, tables_dir))
@@ -208,8 +212,7 @@ def daily_requests_per_province(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_client_ips(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k busiest client addresses with their share of all addressed requests."""
-    f = line_fields()
-    reqs = (requests(read_table(spark, tables_dir, "access_log"), {"ip_num": f["ip_num"]})
+    reqs = (requests(read_table(spark, tables_dir, "access_log"), ["ip_num"])
             .where(F.col("ip_num").isNotNull()))
     per_ip = reqs.groupBy("ip_num").agg(F.count(F.lit(1)).alias("cnt"))
     total = reqs.select(F.count(F.lit(1))).scalar()
@@ -225,8 +228,7 @@ def _subject(host: Column) -> Column:
 
 def requests_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per site subject (host text before its first dot)."""
-    f = line_fields()
-    reqs = requests(read_table(spark, tables_dir, "access_log"), {"host": f["host"]})
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["host"])
     return (reqs.select(_subject(F.col("host")).alias("subject"))
             .where(F.col("subject").isNotNull())
             .groupBy("subject").agg(F.count(F.lit(1)).alias("cnt")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.access import line_fields, locate
+from quarry.plans.access import locate, with_line_fields
 from quarry.plans.rules import parse_rules, usable_rules
 from quarry.operators.ranges import bucket_ranges, broadcast_if_small, DEFAULT_MAX_BROADCAST_ROWS
 from quarry.session import input_tag, read_table, table_path, work_dir
@@ -53,9 +53,8 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
     stored_rules = write_parquet(usable_rules(parse_rules(rules)), f"{out}/rules")
-    f = line_fields()
-    stream = (_access_stream(spark, source, max_files_per_trigger)
-              .select("req_id", "ingest_ts", f["ip_num"].alias("ip_num")))
+    stream = with_line_fields(_access_stream(spark, source, max_files_per_trigger),
+                              "req_id", "ingest_ts", "ip_num")
     updates = first_arrivals(stream, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -87,9 +86,8 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
     lists = (bucket_ranges(usable, bucket_col="bucket").groupBy("bucket")
              .agg(F.collect_list(F.struct("lo", "hi", "province")).alias("rules")))
     lists = broadcast_if_small(lists, DEFAULT_MAX_BROADCAST_ROWS)
-    f = line_fields()
-    stream = (_access_stream(spark, source, max_files_per_trigger)
-              .select("req_id", f["event_ts"].alias("event_ts"), f["ip_num"].alias("ip_num"))
+    stream = (with_line_fields(_access_stream(spark, source, max_files_per_trigger),
+                               "req_id", "event_ts", "ip_num")
               .where(F.col("event_ts").isNotNull() & F.col("ip_num").isNotNull())
               .withWatermark("event_ts", lateness)
               .dropDuplicatesWithinWatermark(["req_id"]))
