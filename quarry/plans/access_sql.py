@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.ipv4 import register_ipv4_sql
-from quarry.plans.access import dedup_access
+from quarry.plans.access import requests
 from quarry.plans.rules import parse_rules, usable_rules
 from quarry.session import input_tag, read_table, work_dir
 from quarry.sinks.files import write_json_lines
@@ -27,7 +27,7 @@ BUCKET_BITS = 16
 # an address are pre-counted so the join input is one row per distinct address.
 PROVINCE_COUNTS_BY_RANGE_JOIN = """
 WITH per_address AS (
-  SELECT ip_to_long(split_part(line, '|', 2)) AS ip_num, count(*) AS n
+  SELECT ip_to_long(client) AS ip_num, count(*) AS n
   FROM requests
   GROUP BY 1
 ),
@@ -63,15 +63,21 @@ LOOKUP_FUNCTIONS = [
 
 PROVINCE_COUNTS_BY_LOOKUP = """
 SELECT province, count(*) AS cnt
-FROM (SELECT ip_to_province(ip_to_long(split_part(line, '|', 2))) AS province FROM requests)
+FROM (SELECT ip_to_province(ip_to_long(client)) AS province FROM requests)
 WHERE province IS NOT NULL
 GROUP BY province
 """
 
 
 def register_request_views(spark: SparkSession, tables_dir: str) -> None:
-    """Register ``requests`` (one row per req_id) and ``rules`` (usable rules) views."""
-    dedup_access(read_table(spark, tables_dir, "access_log")).createOrReplaceTempView("requests")
+    """Register ``requests`` (req_id, first_ingest_ts, client: one row per req_id, client
+    text of its earliest delivery) and ``rules`` (usable rules) views.
+
+    The client field is cut from the line before the de-duplication shuffle, so only a
+    few bytes per request travel instead of the whole line.
+    """
+    requests(read_table(spark, tables_dir, "access_log"), ["client"]).createOrReplaceTempView(
+        "requests")
     rules = usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules")))
     rules.createOrReplaceTempView("rules")
 
