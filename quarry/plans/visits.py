@@ -19,7 +19,7 @@ from quarry.operators.dedup import first_per_key
 from quarry.operators.ranges import broadcast_if_small
 from quarry.operators.ranking import ordered_members, top_k, top_n_per_group
 from quarry.operators.sampling import md5_sample
-from quarry.session import input_tag, read_table, work_dir
+from quarry.session import checkpoint_root, input_tag, read_table, work_dir
 from quarry.sinks.files import save_catalog_table, write_parquet
 
 # Subjects of the listed-subjects report.
@@ -146,6 +146,7 @@ def pair_counts_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint folder, so a lost executor or a later output restarts from stored counts
     instead of re-reading the log.
     """
+    checkpoint_root(spark)  # fails clearly when no shared checkpoint folder is configured
     counts = count_pairs(_visit_log(spark, tables_dir)).persist()
     counts = counts.checkpoint(eager=True)
     totals = counts.groupBy("subject").agg(F.sum("cnt").alias("total"))
