@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACE
+from quarry.llm.common import SPACE, stored
 from quarry.session import read_table
 
 WEIGHTS = (1, 2, 3)
@@ -18,7 +18,7 @@ WEIGHTS = (1, 2, 3)
 MOST_EPOCHS = 3
 #: A source's weight rises or falls by this part of itself from the middle of training to its end.
 DRIFT = 0.5
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 10_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -114,7 +114,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken (words the mix takes from the document, repeats counted) and positions (times of
     reading, from 0 to 1).  Documents that are not read come last.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count().alias("_size"))
+    docs = stored(read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count().alias("_size")))
     return (mix_sources(docs)
             .select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                     F.col("_target").alias("target"), (F.col("_size") * F.size("_times")).alias("taken"),
