@@ -5,7 +5,7 @@ Two splitting rules are in use:
 * ``split_fields(..., drop_trailing_empty=False)`` splits on a literal delimiter and keeps
   every field, including empty ones at the end.  Used for the pipe-separated log and rule
   lines, where field positions matter.
-* ``split_fields(..., drop_trailing_empty=True)`` follows the classic "split a line on one
+* ``split_fields(..., drop_trailing_empty=True)`` (one-character delimiters) follows the classic "split a line on one
   character" convention of JVM string splitting: leading and inner empty fields are kept,
   trailing empty fields are dropped, an empty line gives one empty field and a line made
   only of delimiters gives none.  Used for words and space-separated records.
@@ -27,7 +27,7 @@ def split_fields(line: Column, delimiter: str, drop_trailing_empty: bool = False
     pattern = _literal_pattern(delimiter)
     if not drop_trailing_empty:
         return F.split(line, pattern, -1)
-    stripped = F.regexp_replace(line, "(" + pattern + ")+\\z", "")
+    stripped = F.rtrim(line, F.lit(delimiter))  # linear, however long a run of delimiters is
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

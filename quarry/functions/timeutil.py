@@ -24,4 +24,4 @@ def compact_utc_timestamp(text: Column) -> Column:
     seconds = F.substring(text, 13, 5).try_cast("decimal(8,3)") / F.lit(1000)
     stamp = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(9, 2),
                                  part(11, 2), seconds.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(text.rlike(r"^[0-9]{17}"), stamp)
+    return F.when(text.rlike(r"^[0-9]{12}[0-5][0-9]{4}"), stamp)

@@ -1,76 +1,24 @@
-"""Approximate heavy hitters: the most frequent words in bounded memory.
-
-Each task summarises its tokens with a Misra-Gries summary of ``capacity`` counters
-(mergeable: the summed summaries undercount any word by at most N / (capacity + 1) where
-N is the number of tokens).  The merged summary names a few hundred candidates; only
-those are then counted exactly, through a broadcast semi-join whose size is bounded by
-the candidate count.  If the guarantee cannot separate the top k from the rest (a very
-flat distribution), the job falls back to an exact count, so the answer is always right.
-"""
+"""Approximate heavy hitters: the most frequent words in bounded memory."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import top_k
 from quarry.plans.corpus import corpus_tokens
-from quarry.session import ship_library_code
-
-ship_library_code()
-
-DEFAULT_CAPACITY = 2048
-DEFAULT_CANDIDATES = 400
-
 
-def misra_gries_partials(words: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per-task Misra-Gries summaries: rows (word, counter) plus a ('', n_tokens) total row
-    flagged by ``is_total``."""
-    def summarise(batches):
-        counters: dict[str, int] = {}
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            for word, n in values.value_counts(dropna=False).items():
-                counters[word] = counters.get(word, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest counter from all, keep positives.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
-        rows = [(w, c, False) for w, c in counters.items()]
-        rows.append(("", total, True))
-        yield pd.DataFrame(rows, columns=["word", "counter", "is_total"])
+#: Words that each sketch tracks; errors shrink as it grows, and memory does not depend on the data.
+TRACKED_WORDS = 10_000
 
-    return words.select(column).mapInPandas(
-        summarise, "word STRING, counter BIGINT, is_total BOOLEAN")
 
+def approximate_top_words(words: DataFrame, k: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
+    """word and est, its estimated count, for the k most frequent values of ``word``.
 
-def approximate_top_words(words: DataFrame, k: int = 20, capacity: int = DEFAULT_CAPACITY,
-                          candidates: int = DEFAULT_CANDIDATES) -> DataFrame:
-    """word, est for (at least) the k most frequent words of the ``word`` column."""
-    partials = misra_gries_partials(words, "word", capacity).persist()
-    total = partials.where("is_total").agg(F.sum("counter")).first()[0] or 0
-    merged = (partials.where("NOT is_total").groupBy("word")
-              .agg(F.sum("counter").alias("lower")))
-    best = merged.orderBy(F.desc("lower"), F.asc("word")).limit(candidates)
-    exact = (words.join(F.broadcast(best.select("word")), "word", "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-    top = top_k(exact, [F.desc("cnt"), F.asc("word")], k).persist()
-    rows = top.collect()
-    partials.unpersist()
-    # Words outside the candidates have a true count of at most (smallest candidate lower
-    # bound or 0) + total / (capacity + 1) per the summary guarantee.
-    n_candidates = best.count()
-    floor = best.agg(F.min("lower")).first()[0] if n_candidates >= candidates else 0
-    bound = (floor or 0) + total / (capacity + 1)
-    kth = rows[-1]["cnt"] if rows else 0
-    if len(rows) == k and bound < kth:
-        return top.select("word", F.col("cnt").cast("double").alias("est"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return (top_k(counts, [F.desc("cnt"), F.asc("word")], k)
-            .select("word", F.col("cnt").cast("double").alias("est")))
+    Spark's frequent-items sketch is built per task and merged, so no word is shuffled.
+    """
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est")))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

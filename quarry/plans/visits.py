@@ -16,7 +16,6 @@ from quarry.functions.text import render_nested_pair
 from quarry.functions.timeutil import utc_date
 from quarry.functions.urls import parse_url_columns
 from quarry.operators.dedup import first_per_key
-from quarry.operators.ranges import broadcast_if_small
 from quarry.operators.ranking import ordered_members, top_k, top_n_per_group
 from quarry.operators.sampling import md5_sample
 from quarry.session import checkpoint_root, input_tag, read_table, work_dir
@@ -24,8 +23,6 @@ from quarry.sinks.files import save_catalog_table, write_parquet
 
 # Subjects of the listed-subjects report.
 LISTED_SUBJECTS = ("bigdata", "java", "php")
-# Upper bound on per-subject totals we broadcast back to the pairs.
-MAX_BROADCAST_GROUPS = 1_000_000
 
 
 def parse_visits(visit_log: DataFrame) -> DataFrame:
@@ -51,9 +48,9 @@ def unique_visits(visit_log: DataFrame, *extra: str) -> DataFrame:
 
 def count_pairs(visit_log: DataFrame, subjects: Sequence[str] | None = None) -> DataFrame:
     """Visits per (subject, teacher) over unique, well-formed visits."""
+    if subjects is not None:  # copies of a visit are alike, so the others need no shuffle
+        visit_log = visit_log.where(parse_url_columns(F.col("url"))["subject"].isin(list(subjects)))
     visits = unique_visits(visit_log).where("ok")
-    if subjects is not None:
-        visits = visits.where(F.col("subject").isin(list(subjects)))
     return visits.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -66,11 +63,11 @@ def rank_teachers(counts: DataFrame, n: int) -> DataFrame:
 def with_subject_totals(counts: DataFrame) -> DataFrame:
     """Add subject_total to each pair.
 
-    Totals are aggregated per subject (tiny) and joined back; broadcasting them avoids
-    shuffling all pairs by subject, which would put a hot subject in a single task.
+    Totals are aggregated per subject and joined back.  Adaptive execution broadcasts them,
+    as they are few, so that a hot subject is not gathered in a single task.
     """
     totals = counts.groupBy("subject").agg(F.sum("cnt").alias("subject_total"))
-    return counts.join(broadcast_if_small(totals, MAX_BROADCAST_GROUPS), "subject")
+    return counts.join(totals, "subject")
 
 
 # ---- table jobs -------------------------------------------------------------------------
@@ -147,8 +144,7 @@ def pair_counts_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     instead of re-reading the log.
     """
     checkpoint_root(spark)  # fails clearly when no shared checkpoint folder is configured
-    counts = count_pairs(_visit_log(spark, tables_dir)).persist()
-    counts = counts.checkpoint(eager=True)
+    counts = count_pairs(_visit_log(spark, tables_dir)).checkpoint(eager=True).persist()
     totals = counts.groupBy("subject").agg(F.sum("cnt").alias("total"))
     best = rank_teachers(counts, 1).select("subject", "teacher", "cnt")
     return totals.join(best, "subject").select("subject", "total", "teacher", "cnt")

@@ -54,7 +54,7 @@ def upsert_counts(df: DataFrame, key: str, value: str, folder: str, shards: int,
 
 def read_counts(spark: SparkSession, folder: str, shards: int, key: str = "key",
                 value: str = "value") -> DataFrame:
-    """All entries of the store, read by one task per shard."""
+    """All entries of the store, read by one task per shard; a missing shard is an error."""
     local_folder = folder.removeprefix("file:")
     schema = f"{key} STRING, {value} BIGINT"
 
@@ -63,7 +63,7 @@ def read_counts(spark: SparkSession, folder: str, shards: int, key: str = "key",
             for shard in batch["id"]:
                 path = _shard_path(local_folder, int(shard))
                 if not os.path.exists(path):
-                    continue
+                    raise FileNotFoundError(f"shard {path} of the store is missing")
                 conn = sqlite3.connect(path)
                 try:
                     cur = conn.execute("SELECT k, v FROM kv")

@@ -71,7 +71,7 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
 
 
 def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, out_dir: str,
-                           lateness: str = "2 hours",
+                           lateness: str = "36 hours",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Matched requests per province per event hour, each hour closed after ``lateness``.
 
