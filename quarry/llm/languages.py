@@ -58,10 +58,11 @@ class LanguageModel:
         if not languages:
             return cls([], np.zeros((len(RUNS) * BUCKETS, 0), np.float32))
         ordered = sorted(sample, key=lambda pair: pair[1])
-        vectors = np.concatenate([presence([text.encode() for text, _ in ordered[i:i + ROWS]])
-                                  for i in range(0, len(ordered), ROWS)])
-        marks = vectors[np.linspace(0, len(vectors) - 1, min(LANDMARKS, len(vectors))).astype(int)]
-        across, among = (vectors @ marks.T).astype(float), (marks @ marks.T).astype(float)
+        chosen = np.linspace(0, len(ordered) - 1, min(LANDMARKS, len(ordered))).astype(int)
+        marks = presence([ordered[i][0].encode() for i in chosen])
+        across = np.concatenate([presence([text.encode() for text, _ in ordered[i:i + ROWS]]) @ marks.T
+                                 for i in range(0, len(ordered), ROWS)]).astype(float)
+        among = (marks @ marks.T).astype(float)
         goal = np.array([[1.0 if known == language else -1.0 for language in languages] for _, known in ordered])
         solved = np.linalg.lstsq(across.T @ across + RIDGE * len(ordered) * among + 1e-9 * np.eye(len(marks)),
                                  across.T @ goal, rcond=None)[0]
