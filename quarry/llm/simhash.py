@@ -51,9 +51,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def masks(bits: int, flips: int) -> list[int]:
-    """All patterns of up to two set bits among ``bits``, with exactly ``flips`` set, signed."""
+    """Patterns of ``bits`` bits with ``flips`` set, as signed numbers; two only in the same half.
+
+    Of three bits, two are in the same half, so other pairs are not needed.
+    """
     ones = [1 << i for i in range(bits)]
-    found = {0: [0], 1: ones, 2: [a | b for i, a in enumerate(ones) for b in ones[:i]]}[flips]
+    pairs = [a | b for half in (ones[:bits // 2], ones[bits // 2:]) for i, a in enumerate(half) for b in half[:i]]
+    found = {0: [0], 1: ones, 2: pairs}[flips]
     return [m - (1 << 64) if m >> 63 else m for m in found]
 
 
@@ -65,7 +69,8 @@ def with_partners(prints: DataFrame, most_bits: int) -> DataFrame:
     """Fingerprints that may have another within ``most_bits`` (3 at most).
 
     Of such a pair, one 32-bit half differs in one bit at most.  Halves with an odd number of
-    set bits look up themselves, the others also their neighbours one bit away.
+    set bits look up themselves, the others also their neighbours one bit away.  Where just two
+    meet, their distance settles the matter; larger groups pass as they are.
     """
     halves = []
     for number, half in enumerate((F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32))):
@@ -74,7 +79,9 @@ def with_partners(prints: DataFrame, most_bits: int) -> DataFrame:
         keys = own if most_bits < 2 else F.when(odd(half), own).otherwise(F.concat(own, near))
         halves.append(F.transform(keys, lambda key: key + F.lit(number << 32)))
     keys = prints.select("fp", F.explode(F.concat(*halves)).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a <> b").select("key")
+    shared = (keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b"), F.count("*").alias("n"))
+              .where((F.col("n") > 2) | (F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= most_bits))
+              .select("key"))
     return keys.join(shared, "key", "left_semi").select("fp").distinct()
 
 
@@ -93,7 +100,8 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
                          for flips in range(radius + 1) for mask in masks(64, flips)])
 
     wide = ball(far) if near == far else F.when(odd(F.col("fp")), ball(far)).otherwise(ball(near))
-    groups = (prints.select("fp", F.explode(wide).alias("v"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows that grow to many
+    groups = (prints.repartition(tasks, "fp").select("fp", F.explode(wide).alias("v"))
               .select("fp", F.col("fp").bitwiseXOR(F.col("v.mask")).alias("variant"), F.col("v.flips").alias("flips"))
               .groupBy("variant")
               .agg(F.min(F.when(F.col("flips") <= near, F.col("fp"))).alias("a"), F.collect_list("fp").alias("members"))
