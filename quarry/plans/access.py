@@ -5,39 +5,40 @@ Access lines are pipe-separated: 0 event time (``yyyyMMddHHmmssSSS`` then extra
 7 bytes.  The collector can deliver a request more than once; a *request* is one req_id,
 represented by its earliest delivery (earliest ingest_ts, then smallest line).
 
-Address lookup joins each request's address number with the usable IP rules through the
-bucketed range join (``quarry.operators.ranges``).  A request is ``malformed`` without a
+Address lookup resolves the usable IP rules into disjoint intervals and joins each request's
+address number with them through the bucketed range join (``quarry.operators.ranges``).  A request is ``malformed`` without a
 valid address, ``unmatched`` when no rule contains it, ``ambiguous`` when the containing
 rules name more than one province, else ``matched``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ipv4 import ipv4_to_long, long_to_ipv4, register_ipv4_sql
 from quarry.functions.text import split_fields
 from quarry.functions.timeutil import compact_utc_timestamp, utc_date
+from quarry.functions.urls import HOST_PATTERN
 from quarry.operators.dedup import first_per_key
 from quarry.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_join
 from quarry.operators.ranking import top_k, top_n_per_group
-from quarry.plans.rules import parse_rules, usable_rules
-from quarry.session import input_tag, read_table, work_dir
-from quarry.sinks.files import write_json_lines, write_parquet
+from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
+from quarry.plans.visits import count_pairs
+from quarry.session import checkpoint_root, input_tag, read_table, work_dir
+from quarry.sinks.files import write_parquet, write_partitioned
 
 BLOCK_BITS = 16
 
 
-LINE_FIELDS = ("event_ts", "client", "ip_num", "host", "path", "n_fields")
-
-
 def with_line_fields(access: DataFrame, *names: str) -> DataFrame:
     """``access`` plus the named fields parsed from its ``line`` column.
 
     Fields: event_ts (UTC instant from field 0), client (field 1 text), ip_num (client as
-    an address number), host (field 2), path (field 3), n_fields.  Parsing is staged --
-    split once, then fields, then the address -- so each step is computed once per row.
+    an address number), host (field 2), path (field 3), agent (field 4), referrer (field 5),
+    http_status (field 6 if it is three digits), bytes (field 7 if it is one to twelve
+    digits, a carriage return aside), n_fields.  Parsing is staged -- split once, then
+    fields, then the address -- so each step is computed once per row.
     """
     base = access.columns
     parts = access.select(*base, split_fields(F.col("line"), "|").alias("_f"))
@@ -48,7 +49,11 @@ def with_line_fields(access: DataFrame, *names: str) -> DataFrame:
         compact_utc_timestamp(F.get("_f", 0)).alias("event_ts"),
         F.when(F.col("line").isNotNull() & (n >= 2), F.get("_f", 1)).alias("client"),
         F.when(n >= 3, F.get("_f", 2)).alias("host"),
-        F.when(n >= 4, F.get("_f", 3)).alias("path"))
+        F.when(n >= 4, F.get("_f", 3)).alias("path"),
+        F.get("_f", 4).alias("agent"), F.get("_f", 5).alias("referrer"),
+        F.when(F.get("_f", 6).rlike(r"^[0-9]{3}\z"), F.get("_f", 6).try_cast("int")).alias("http_status"),
+        F.when(F.get("_f", 7).rlike(r"^[0-9]{1,12}\r?\z"),
+               F.regexp_extract(F.get("_f", 7), "^[0-9]+", 0).try_cast("long")).alias("bytes"))
     full = fields.withColumn("ip_num", ipv4_to_long(F.col("client")))
     return full.select(*dict.fromkeys([*base, *names]))
 
@@ -84,35 +89,34 @@ def requests(access: DataFrame, names: list[str]) -> DataFrame:
     return out.withColumnRenamed("ingest_ts", "first_ingest_ts")
 
 
-def locate(reqs: DataFrame, rules: DataFrame,
+def locate(reqs: DataFrame, intervals: DataFrame,
            max_broadcast_rows: int | None = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Add ``province`` and ``status`` to requests carrying ``ip_num``.
 
-    Left range join with the rules, then per request the set of distinct provinces
-    of the containing rules.  With broadcast rules the join keeps the requests'
-    partitioning by req_id, so the per-request aggregate needs no further shuffle.
+    ``intervals`` come from ``resolve_rules``: they never overlap, so each request meets one
+    at most and the join gives one row per request without an aggregate.
     """
-    keys = reqs.columns
-    joined = range_join(reqs, "ip_num", rules.select("lo", "hi", F.col("province").alias("_prov")),
-                        how="left", max_broadcast_rows=max_broadcast_rows)
-    grouped = joined.groupBy(*keys).agg(F.collect_set("_prov").alias("_provs"))
-    size = F.size("_provs")
+    found = range_join(reqs, "ip_num", intervals.select("lo", "hi", "province", F.col("status").alias("_status")),
+                       how="left", max_broadcast_rows=max_broadcast_rows)
     status = (F.when(F.col("ip_num").isNull(), F.lit("malformed"))
-              .when(size == 0, F.lit("unmatched"))
-              .when(size > 1, F.lit("ambiguous"))
-              .otherwise(F.lit("matched")))
-    return grouped.select(*keys, F.when(size == 1, F.get("_provs", 0)).alias("province"),
-                          status.alias("status"))
+              .otherwise(F.coalesce("_status", F.lit("unmatched"))))
+    return found.select(*reqs.columns, "province", status.alias("status"))
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules")))
 
 
+def resolved_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule table as disjoint intervals, resolved once and kept in the checkpoint folder."""
+    checkpoint_root(spark)
+    return resolve_rules(_rules(spark, tables_dir)).checkpoint()
+
+
 def located_requests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Requests of the access log with ip_num, province, status and ``extra`` fields."""
     reqs = requests(read_table(spark, tables_dir, "access_log"), ["ip_num", *extra])
-    return locate(reqs, _rules(spark, tables_dir))
+    return locate(reqs, resolved_rules(spark, tables_dir))
 
 
 # ---- table jobs -------------------------------------------------------------------------
@@ -167,7 +171,7 @@ def province_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     parsed = with_line_fields(access, "req_id", "ingest_ts", "ip_num")
     per_req = first_per_key(parsed, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"],
                             count_as="copies")
-    located = locate(per_req, _rules(spark, tables_dir))
+    located = locate(per_req, resolved_rules(spark, tables_dir))
     parsed_rules = parse_rules(read_table(spark, tables_dir, "ip_rules"))
     usable = usable_rules(parsed_rules).select(F.count(F.lit(1))).scalar()
     rejected = parsed_rules.where("NOT ok").select(F.count(F.lit(1))).scalar()
@@ -226,6 +230,10 @@ def _subject(host: Column) -> Column:
     return F.when(host.contains("."), F.substring_index(host, ".", 1))
 
 
+def _teacher(path: Column) -> Column:
+    return F.when(path.startswith("/"), F.regexp_extract(path, r"^/([^?#]*)", 1))
+
+
 def requests_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per site subject (host text before its first dot)."""
     reqs = requests(read_table(spark, tables_dir, "access_log"), ["host"])
@@ -238,10 +246,8 @@ def top_teachers_per_province(spark: SparkSession, tables_dir: str, n: int = 3)
     """Per province, the n most requested (subject, teacher) pages of matched requests."""
     located = located_requests(spark, tables_dir, "host", "path")
     pages = (located.where(F.col("status") == "matched")
-             .where(F.col("path").startswith("/"))
-             .select("province", _subject(F.col("host")).alias("subject"),
-                     F.regexp_extract("path", r"^/([^?#]*)", 1).alias("teacher"))
-             .where(F.col("subject").isNotNull()))
+             .select("province", _subject(F.col("host")).alias("subject"), _teacher(F.col("path")).alias("teacher"))
+             .dropna(subset=["subject", "teacher"]))
     counts = pages.groupBy("province", "subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = top_n_per_group(counts, ["province"], [F.desc("cnt"), "subject", "teacher"], n)
     return ranked.select("province", F.col("rank").cast("int"), "subject", "teacher", "cnt")
@@ -256,3 +262,87 @@ def unmatched_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("ip_num").alias("clients"))
             .select("block", long_to_ipv4(F.shiftleft("block", BLOCK_BITS)).alias("block_start"),
                     "requests", "clients"))
+
+
+def requests_table_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with typed fields and its province, as a table with one folder per day.
+
+    Reports on some days then read only those.  Requests without a readable time share the
+    folder of the null day.  A rerun replaces the table.
+    """
+    def filled(name: str) -> Column:
+        return F.nullif(F.col(name), F.lit("")).alias(name)
+
+    located = located_requests(spark, tables_dir, "event_ts", "host", "path", "agent", "referrer",
+                               "http_status", "bytes")
+    table = located.select(
+        "req_id", "event_ts", utc_date(F.col("event_ts")).alias("day"), "ip_num", "province",
+        F.col("status").alias("place_status"), _subject(F.col("host")).alias("subject"),
+        _teacher(F.col("path")).alias("teacher"), filled("agent"),
+        F.nullif(filled("referrer"), F.lit("-")).alias("referrer"), "http_status", "bytes")
+    return write_partitioned(table, "day", work_dir(spark, "tables", "requests_by_day", input_tag(tables_dir)))
+
+
+def client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each client: a request more than ``gap_minutes`` after the last starts a new one.
+
+    Requests of a client within one time slot as long as the gap always share a session, so
+    they are first summed up per slot.  What is then ordered per client grows with the time
+    covered and not with its traffic, however busy a crawler is.
+    """
+    gap = gap_minutes * 60_000_000
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["ip_num", "event_ts"]).dropna(subset=["ip_num", "event_ts"])
+    slots = (reqs.groupBy("ip_num", F.floor(F.unix_micros("event_ts") / F.lit(gap)).alias("slot"))
+             .agg(F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.count("*").alias("requests")))
+    in_time = Window.partitionBy("ip_num").orderBy("slot")
+    pause = F.unix_micros("start_ts") - F.unix_micros(F.lag("end_ts").over(in_time))
+    begins = F.coalesce(pause > gap, F.lit(True)).cast("long")
+    return (slots.withColumn("_begins", begins).withColumn("session_no", F.sum("_begins").over(in_time))
+            .groupBy("ip_num", "session_no")
+            .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.sum("requests").alias("requests")))
+
+
+def status_codes_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched requests per province and response status, with the share of the province."""
+    matched = located_requests(spark, tables_dir, "http_status").where(F.col("status") == "matched")
+    counts = matched.groupBy("province", "http_status").agg(F.count("*").alias("cnt"))
+    share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("province"))
+    return counts.withColumn("share", share)
+
+
+def bytes_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site subject, bytes served and the requests that tell their bytes."""
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["host", "bytes"])
+    return (reqs.select(_subject(F.col("host")).alias("subject"), "bytes").dropna(subset=["subject"])
+            .groupBy("subject").agg(F.count("bytes").alias("requests"),
+                                    F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes")))
+
+
+def top_referrers_per_subject(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The n hosts that most requests of each site subject were referred from."""
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["host", "referrer"])
+    hosts = (reqs.select(_subject(F.col("host")).alias("subject"),
+                         F.regexp_extract("referrer", HOST_PATTERN, 1).alias("referrer_host"))
+             .where("subject IS NOT NULL AND referrer_host <> ''"))
+    counts = hosts.groupBy("subject", "referrer_host").agg(F.count("*").alias("cnt"))
+    ranked = top_n_per_group(counts, ["subject"], [F.desc("cnt"), "referrer_host"], n)
+    return ranked.select("subject", F.col("rank").cast("int"), "referrer_host", "cnt")
+
+
+def user_agent_crawler_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of the event time, how many requests come from crawler user agents."""
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["event_ts", "agent"]).dropna(subset=["event_ts"])
+    days = reqs.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("agent").rlike("(?i)bot|crawler|spider")).alias("crawler_requests"))
+    return days.withColumn("share", F.col("crawler_requests") / F.col("requests"))
+
+
+def visits_requests_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and requests of every page that either log knows, and their difference."""
+    reqs = requests(read_table(spark, tables_dir, "access_log"), ["host", "path"])
+    requested = (reqs.select(_subject(F.col("host")).alias("subject"), _teacher(F.col("path")).alias("teacher"))
+                 .dropna().groupBy("subject", "teacher").agg(F.count("*").alias("requests")))
+    visited = count_pairs(read_table(spark, tables_dir, "visit_log")).withColumnRenamed("cnt", "visits")
+    return (visited.join(requested, ["subject", "teacher"], "full").fillna(0, ["visits", "requests"])
+            .withColumn("diff", F.col("visits") - F.col("requests")))

@@ -8,7 +8,7 @@ no Python runs per row):
   requests are first counted per address so a hot address is one row in the join.
 * ``province_requests_lookup`` -- ``ip_to_province(ip)`` as a SQL function.  Its body is a
   scalar subquery correlated only on the bucket, which Spark turns into an equi-join with
-  the per-bucket rule lists; the containing rules are then picked with ``filter``.
+  the per-bucket lists of resolved intervals; the one that holds the address is then picked.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.ipv4 import register_ipv4_sql
 from quarry.plans.access import requests
-from quarry.plans.rules import parse_rules, usable_rules
-from quarry.session import input_tag, read_table, work_dir
+from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
+from quarry.session import checkpoint_root, input_tag, read_table, work_dir
 from quarry.sinks.files import write_json_lines
 
 BUCKET_BITS = 16
@@ -42,30 +42,29 @@ JOIN rule_buckets r
 GROUP BY r.province
 """
 
-# Rule lists per bucket and the lookup functions built on them.
+# Intervals per bucket and the lookup functions built on them.  Intervals never overlap, so a
+# bucket's list is bounded by its addresses and at most one entry holds an address.
 LOOKUP_FUNCTIONS = [
-    """CREATE OR REPLACE TEMPORARY VIEW rule_bucket_lists AS
-       SELECT bucket, collect_list(named_struct('lo', lo, 'hi', hi, 'province', province)) AS rules
-       FROM (SELECT lo, hi, province, explode(sequence(lo >> 16, hi >> 16)) AS bucket FROM rules)
+    """CREATE OR REPLACE TEMPORARY VIEW interval_lists AS
+       SELECT bucket, collect_list(named_struct('lo', lo, 'hi', hi, 'province', province)) AS intervals
+       FROM (SELECT lo, hi, province, explode(sequence(lo >> 16, hi >> 16)) AS bucket
+             FROM rule_intervals WHERE status = 'matched')
        GROUP BY bucket""",
-    """CREATE OR REPLACE TEMPORARY FUNCTION ip_bucket_rules(ip BIGINT)
+    """CREATE OR REPLACE TEMPORARY FUNCTION ip_intervals(ip BIGINT)
        RETURNS ARRAY<STRUCT<lo: BIGINT, hi: BIGINT, province: STRING>>
-       RETURN (SELECT first(l.rules) FROM rule_bucket_lists l WHERE l.bucket = ip >> 16)""",
+       RETURN (SELECT first(l.intervals) FROM interval_lists l WHERE l.bucket = ip >> 16)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION ip_to_province(ip BIGINT) RETURNS STRING
-       RETURN aggregate(
-         array_distinct(transform(filter(coalesce(ip_bucket_rules(ip), array()),
-                                         r -> ip BETWEEN r.lo AND r.hi),
-                                  r -> r.province)),
-         named_struct('n', 0, 'p', CAST(NULL AS STRING)),
-         (acc, p) -> named_struct('n', acc.n + 1, 'p', p),
-         acc -> CASE WHEN acc.n = 1 THEN acc.p END)""",
+       RETURN get(filter(ip_intervals(ip), i -> ip BETWEEN i.lo AND i.hi), 0).province""",
 ]
 
+# Requests without a province are dropped by their count: a filter on the province itself would
+# be moved below the lookup, which would then run twice.
 PROVINCE_COUNTS_BY_LOOKUP = """
-SELECT province, count(*) AS cnt
-FROM (SELECT ip_to_province(ip_to_long(client)) AS province FROM requests)
-WHERE province IS NOT NULL
-GROUP BY province
+SELECT province, cnt
+FROM (SELECT province, count(province) AS cnt
+      FROM (SELECT ip_to_province(ip_to_long(client)) AS province FROM requests)
+      GROUP BY province)
+WHERE cnt > 0
 """
 
 
@@ -83,8 +82,13 @@ def register_request_views(spark: SparkSession, tables_dir: str) -> None:
 
 
 def register_lookup_functions(spark: SparkSession) -> None:
-    """Register ``ip_to_long`` and ``ip_to_province`` (needs the ``rules`` view)."""
+    """Register ``ip_to_long`` and ``ip_to_province`` (needs the ``rules`` view).
+
+    The rules are resolved into disjoint intervals once, kept in the checkpoint folder.
+    """
     register_ipv4_sql(spark)
+    checkpoint_root(spark)
+    resolve_rules(spark.table("rules")).checkpoint().createOrReplaceTempView("rule_intervals")
     for statement in LOOKUP_FUNCTIONS:
         spark.sql(statement)
 

@@ -306,6 +306,80 @@ GEOMETRIC_MEAN_ALL = _with(_SCORES) + f"SELECT count_if(valid) AS n, {_GM} AS gm
 GEOMETRIC_MEAN_BY_CLASS = _with(_SCORES) + f"""
 SELECT class_code, count_if(valid) AS n, {_GM} AS gm FROM scores GROUP BY class_code"""
 
+RULE_INTERVALS = _with(_RULES) + """,
+edges AS (SELECT lo AS n FROM usable UNION SELECT hi + 1 FROM usable),
+stretches AS (SELECT n AS lo, lead(n) OVER (ORDER BY n) - 1 AS hi FROM edges),
+judged AS (
+  SELECT s.lo, s.hi, CASE WHEN count(DISTINCT province) = 1 THEN 'matched' ELSE 'ambiguous' END AS status,
+         CASE WHEN count(DISTINCT province) = 1 THEN min(province) END AS province
+  FROM stretches s JOIN usable u ON s.lo BETWEEN u.lo AND u.hi GROUP BY s.lo, s.hi),
+marked AS (
+  SELECT *, CASE WHEN lag(hi) OVER w + 1 = lo AND lag(status) OVER w = status
+                  AND lag(province) OVER w IS NOT DISTINCT FROM province THEN 0 ELSE 1 END AS begins
+  FROM judged WINDOW w AS (ORDER BY lo)),
+numbered AS (SELECT *, sum(begins) OVER (ORDER BY lo) AS run FROM marked)
+SELECT min(lo) AS lo, max(hi) AS hi, status, province FROM numbered GROUP BY run, status, province"""
+_DETAILS = r"""
+details AS (
+  SELECT *, CASE WHEN strpos(f[3], '.') > 0 THEN split_part(f[3], '.', 1) END AS subject,
+         CASE WHEN starts_with(f[4], '/') THEN regexp_extract(f[4], '^/([^?#]*)', 1) END AS teacher,
+         CASE WHEN regexp_matches(f[7], '^[0-9]{3}\z') THEN CAST(f[7] AS INTEGER) END AS http_status,
+         CASE WHEN regexp_matches(f[8], '^[0-9]{1,12}\r?\z') THEN CAST(rtrim(f[8], chr(13)) AS BIGINT) END AS bytes
+  FROM requests)
+"""
+REQUEST_DETAILS = _with(_RULES, _ACCESS, _DETAILS) + """
+SELECT req_id, d.event_ts, CAST(d.event_ts AS DATE) AS day, l.ip_num, l.province, l.status AS place_status, subject,
+       teacher, nullif(d.f[5], '') AS agent, nullif(nullif(d.f[6], ''), '-') AS referrer, http_status, bytes
+FROM details d JOIN located l USING (req_id)"""
+CLIENT_SESSIONS = _with(_RULES, _ACCESS) + """,
+begun AS (
+  SELECT ip_num, event_ts,
+         CASE WHEN event_ts - lag(event_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM requests WHERE ip_num IS NOT NULL AND event_ts IS NOT NULL
+  WINDOW w AS (PARTITION BY ip_num ORDER BY event_ts)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY ip_num ORDER BY event_ts) AS session_no FROM begun)
+SELECT ip_num, CAST(session_no AS BIGINT) AS session_no, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+       count(*) AS requests
+FROM numbered GROUP BY ip_num, session_no"""
+PROVINCE_STATUS_CODES = _with(_RULES, _ACCESS, _DETAILS) + """
+SELECT l.province, http_status, count(*) AS cnt, count(*) / sum(count(*)) OVER (PARTITION BY l.province) AS share
+FROM details JOIN located l USING (req_id) WHERE l.status = 'matched' GROUP BY l.province, http_status"""
+SUBJECT_BYTES = _with(_RULES, _ACCESS, _DETAILS) + """
+SELECT subject, count(bytes) AS requests, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes
+FROM details WHERE subject IS NOT NULL GROUP BY subject"""
+SUBJECT_REFERRERS = _with(_RULES, _ACCESS, _DETAILS) + r"""
+SELECT subject, CAST(rank AS INTEGER) AS rank, host AS referrer_host, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY cnt DESC, host) AS rank
+  FROM (SELECT subject, regexp_extract(f[6], '^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1) AS host,
+               count(*) AS cnt
+        FROM details WHERE subject IS NOT NULL GROUP BY 1, 2)
+  WHERE host <> '') WHERE rank <= 3"""
+CRAWLER_SHARES = _with(_RULES, _ACCESS) + """
+SELECT CAST(event_ts AS DATE) AS day, count(*) AS requests,
+       count_if(regexp_matches(lower(f[5]), 'bot|crawler|spider')) AS crawler_requests,
+       count_if(regexp_matches(lower(f[5]), 'bot|crawler|spider')) / count(*) AS share
+FROM requests WHERE event_ts IS NOT NULL GROUP BY 1"""
+PAGE_COMPARISON = _with(_VISITS, _RULES, _ACCESS, _DETAILS) + """,
+pages AS (
+  SELECT subject, teacher, count(*) AS requests FROM details
+  WHERE subject IS NOT NULL AND teacher IS NOT NULL GROUP BY subject, teacher)
+SELECT subject, teacher, coalesce(cnt, 0) AS visits, coalesce(requests, 0) AS requests,
+       coalesce(cnt, 0) - coalesce(requests, 0) AS diff
+FROM pairs FULL JOIN pages USING (subject, teacher)"""
+DAILY_RANKS = _with(_VISITS) + """,
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, subject ORDER BY cnt DESC, teacher) AS INTEGER) AS rank
+  FROM (SELECT CAST(ts AS DATE) AS day, subject, teacher, count(*) AS cnt FROM unique_visits WHERE ok GROUP BY 1, 2, 3))
+SELECT a.day, a.subject, a.teacher, a.cnt, a.rank, b.rank AS prev_rank, b.rank - a.rank AS move
+FROM ranked a LEFT JOIN ranked b ON a.subject = b.subject AND a.teacher = b.teacher AND b.day + 1 = a.day"""
+WORD_WEIGHTS = _with(_TOKENS) + """,
+counted AS (SELECT doc_id, word, count(*) AS cnt FROM tokens GROUP BY doc_id, word)
+SELECT doc_id, word, cnt, count(*) OVER (PARTITION BY word) AS docs,
+       cnt * ln((SELECT count(DISTINCT doc_id) FROM tokens) / count(*) OVER (PARTITION BY word)) AS weight
+FROM counted"""
+
+
 # Query name -> the reference SQL stating its result.
 REFERENCE_SQL = {
     "parse_urls": URL_PARTS,
@@ -360,4 +434,14 @@ REFERENCE_SQL = {
     "records_per_country": COUNTRY_COUNTS,
     "geometric_mean_sql": GEOMETRIC_MEAN_ALL,
     "geometric_mean_per_class": GEOMETRIC_MEAN_BY_CLASS,
+    "province_atoms": RULE_INTERVALS,
+    "requests_table_by_day": REQUEST_DETAILS,
+    "client_sessions": CLIENT_SESSIONS,
+    "status_codes_per_province": PROVINCE_STATUS_CODES,
+    "bytes_per_subject": SUBJECT_BYTES,
+    "top_referrers_per_subject": SUBJECT_REFERRERS,
+    "user_agent_crawler_share": CRAWLER_SHARES,
+    "visits_requests_reconciliation": PAGE_COMPARISON,
+    "teacher_rank_changes": DAILY_RANKS,
+    "word_weights_per_doc": WORD_WEIGHTS,
 }

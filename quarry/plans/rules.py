@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_fields
-from quarry.operators.ranges import range_join
+from quarry.operators.ranges import DEFAULT_BUCKET_BITS, bucket_ranges, range_join
 from quarry.session import input_tag, read_table, work_dir
 from quarry.sinks.files import write_parquet
 
 MAX_IPV4 = 4294967295
+# Addresses in the blocks that rules are resolved in.
+BLOCK = 1 << DEFAULT_BUCKET_BITS
 
 
 def _bound(text):
@@ -85,6 +87,42 @@ def overlapping_rules(rules: DataFrame, max_broadcast_rows: int | None = 2_000_0
                     F.least("hi_a", "hi_b").alias("to_n")))
 
 
+def _unbroken(rows: DataFrame, *within: str) -> DataFrame:
+    """``rows`` (lo, hi, status, province) with touching rows of equal status and province joined."""
+    in_order = Window.partitionBy(*within).orderBy("lo")
+    same = ((F.lag("hi").over(in_order) + 1 == F.col("lo")) & (F.lag("status").over(in_order) == F.col("status"))
+            & F.lag("province").over(in_order).eqNullSafe(F.col("province")))
+    return (rows.withColumn("_new", F.coalesce(~same, F.lit(True)).cast("int"))
+            .withColumn("_run", F.sum("_new").over(in_order))
+            .groupBy(*within, "_run", "status", "province").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            .drop("_run"))
+
+
+def resolve_rules(rules: DataFrame) -> DataFrame:
+    """Disjoint intervals (lo, hi, status, province) that say what the rules say of each address.
+
+    Status is ``matched`` if all rules that contain an address name one province, and
+    ``ambiguous`` (province null) if they name several.  Intervals are as long as possible.
+
+    Rules are cut at the edges of /16 blocks, and each block is resolved by itself: every
+    start of a rule and every number after an end begins a stretch that the same rules cover.
+    Only stretches at block edges, two per block at most, are then joined across blocks.
+    """
+    block = F.col("bucket") * BLOCK
+    pieces = bucket_ranges(rules).select(
+        "bucket", "province", F.greatest("lo", block).alias("from_n"), F.least("hi", block + BLOCK - 1).alias("to_n"))
+    cuts = pieces.select("bucket", F.explode(F.array(F.col("from_n"), F.col("to_n") + 1)).alias("lo")).distinct()
+    following = F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo"))
+    stretches = cuts.withColumn("hi", following - 1).where("hi IS NOT NULL")
+    one = F.min("province") == F.max("province")
+    judged = (stretches.join(pieces, "bucket").where("lo BETWEEN from_n AND to_n").groupBy("bucket", "lo", "hi")
+              .agg(F.when(one, F.lit("matched")).otherwise(F.lit("ambiguous")).alias("status"),
+                   F.when(one, F.min("province")).alias("province")))
+    runs = _unbroken(judged, "bucket").select("lo", "hi", "status", "province")
+    at_edge = (F.col("lo") % BLOCK == 0) | (F.col("hi") % BLOCK == BLOCK - 1)
+    return runs.where(~at_edge).unionByName(_unbroken(runs.where(at_edge))).select("lo", "hi", "status", "province")
+
+
 # ---- table jobs -------------------------------------------------------------------------
 
 def parse_ip_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,3 +141,9 @@ def ip_rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ip_rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intersecting pairs of distinct usable rules, with the shared range."""
     return overlapping_rules(usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules"))))
+
+
+def province_atoms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules as disjoint intervals with their province or ambiguity; written as a table."""
+    rules = usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules")))
+    return write_parquet(resolve_rules(rules), work_dir(spark, "tables", "province_atoms", input_tag(tables_dir)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import render_nested_pair
@@ -188,6 +188,18 @@ def daily_visits_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def teacher_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every teacher per day and subject, and how far it moved since the day before."""
+    visits = unique_visits(_visit_log(spark, tables_dir)).where("ok")
+    counts = visits.groupBy(utc_date(F.col("ts")).alias("day"), "subject", "teacher").agg(F.count("*").alias("cnt"))
+    rank = F.row_number().over(Window.partitionBy("day", "subject").orderBy(F.desc("cnt"), "teacher"))
+    by_day = Window.partitionBy("subject", "teacher").orderBy("day")
+    day_before = F.lag("day").over(by_day) == F.date_sub("day", 1)
+    return (counts.withColumn("rank", rank)
+            .withColumn("prev_rank", F.when(day_before, F.lag("rank").over(by_day)))
+            .withColumn("move", F.col("prev_rank") - F.col("rank")))
+
+
 def parquet_folder_view(spark: SparkSession, tables_dir: str,
                         view: str = "visit_log") -> DataFrame:
     """The visit log Parquet folder registered as a view and selected whole."""

@@ -16,6 +16,15 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_partitioned(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` with one folder per value of ``column`` (replacing it) and return the table.
+
+    Rows are gathered by value first, for few files; large values are split over tasks.
+    """
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """One text line per row from a string column; replaces earlier output."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.access import locate, with_line_fields
-from quarry.plans.rules import parse_rules, usable_rules
-from quarry.operators.ranges import bucket_ranges, broadcast_if_small, DEFAULT_MAX_BROADCAST_ROWS
+from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
+from quarry.operators.ranges import range_join
 from quarry.session import input_tag, read_table, table_path, work_dir
 from quarry.sinks.files import write_parquet
 from quarry.streaming.common import (file_stream, first_arrivals, new_keys, run_until_caught_up,
@@ -47,19 +47,19 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep matched requests per province up to date as access lines stream in.
 
-    The rules are validated once and stored before the stream starts.  Only the address
+    The rules are resolved once and stored before the stream starts.  Only the address
     number of each request is kept in state, never the line.
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    stored_rules = write_parquet(usable_rules(parse_rules(rules)), f"{out}/rules")
+    intervals = write_parquet(resolve_rules(usable_rules(parse_rules(rules))), f"{out}/rules")
     stream = with_line_fields(_access_stream(spark, source, max_files_per_trigger),
                               "req_id", "ingest_ts", "ip_num")
     updates = first_arrivals(stream, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_keys(batch, ["req_id"], ["ip_num"])
-        located = locate(fresh, stored_rules)
+        located = locate(fresh, intervals)
         delta = (located.where(F.col("status") == "matched")
                  .groupBy("province").agg(F.count(F.lit(1)).alias("cnt")))
         write_batch_output(delta, f"{out}/deltas", batch_id)
@@ -82,20 +82,13 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    usable = write_parquet(usable_rules(parse_rules(rules)), f"{out}/rules")
-    lists = (bucket_ranges(usable, bucket_col="bucket").groupBy("bucket")
-             .agg(F.collect_list(F.struct("lo", "hi", "province")).alias("rules")))
-    lists = broadcast_if_small(lists, DEFAULT_MAX_BROADCAST_ROWS)
+    intervals = write_parquet(resolve_rules(usable_rules(parse_rules(rules))), f"{out}/rules")
     stream = (with_line_fields(_access_stream(spark, source, max_files_per_trigger),
                                "req_id", "event_ts", "ip_num")
               .where(F.col("event_ts").isNotNull() & F.col("ip_num").isNotNull())
               .withWatermark("event_ts", lateness)
               .dropDuplicatesWithinWatermark(["req_id"]))
-    joined = stream.join(lists, F.shiftright("ip_num", 16) == lists["bucket"], "inner")
-    containing = F.filter("rules", lambda r: (F.col("ip_num") >= r["lo"]) & (F.col("ip_num") <= r["hi"]))
-    provinces = F.array_distinct(F.transform(containing, lambda r: r["province"]))
-    matched = (joined.select("event_ts", provinces.alias("_p"))
-               .where(F.size("_p") == 1).select("event_ts", F.get("_p", 0).alias("province")))
+    matched = range_join(stream, "ip_num", intervals.where("status = 'matched'")).select("event_ts", "province")
     hourly = (matched.groupBy(F.window("event_ts", "1 hour").alias("w"), "province")
               .agg(F.count(F.lit(1)).alias("cnt"))
               .select(F.col("w.start").alias("hour"), "province", "cnt"))

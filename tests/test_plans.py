@@ -32,6 +32,7 @@ def test_sql_lookup_function_plans_as_joins(spark, sf001):
     access_sql.register_lookup_functions(spark)
     plan = plan_text(spark.sql(access_sql.PROVINCE_COUNTS_BY_LOOKUP))
     assert "NestedLoop" not in plan and "Python" not in plan
+    assert plan.count("HashJoin") + plan.count("SortMergeJoin") == 1
 
 
 def test_word_count_aggregates_partially(spark, sf001):
@@ -40,6 +41,5 @@ def test_word_count_aggregates_partially(spark, sf001):
 
 
 def test_listed_subjects_filter_before_the_shuffle(spark, sf001):
-    df = visits.top2_teachers_listed_subjects(spark, sf001)
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "bigdata" in plan
+    plan = plan_text(visits.top2_teachers_listed_subjects(spark, sf001))
+    assert "bigdata" in plan[plan.rindex("Exchange"):]  # plans are printed from the result down to the scan
