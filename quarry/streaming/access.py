@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quarry.plans.access import locate, with_line_fields
 from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
 from quarry.operators.ranges import range_join
-from quarry.session import input_tag, read_table, table_path, work_dir
+from quarry.session import read_table, table_path
 from quarry.sinks.files import write_parquet
-from quarry.streaming.common import (file_stream, first_arrivals, new_keys, run_until_caught_up,
-                                     summed, use_rocksdb_state, write_batch_output)
+from quarry.streaming.common import (add_to_totals, file_stream, first_arrivals, latest_totals, new_keys,
+                                     progress_dir, run_until_caught_up, use_rocksdb_state, write_batch_output)
 
 ACCESS_SCHEMA = "req_id BIGINT, ingest_ts TIMESTAMP, line STRING"
 
@@ -62,12 +62,10 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
         located = locate(fresh, intervals)
         delta = (located.where(F.col("status") == "matched")
                  .groupBy("province").agg(F.count(F.lit(1)).alias("cnt")))
-        write_batch_output(delta, f"{out}/deltas", batch_id)
-        result = summed(spark, f"{out}/deltas", "province STRING, cnt BIGINT", ["province"])
-        result.write.mode("overwrite").parquet(f"{out}/result")
+        add_to_totals(delta, f"{out}/totals", batch_id)
 
     run_until_caught_up(updates, handle, f"{out}/checkpoint")
-    return summed(spark, f"{out}/deltas", "province STRING, cnt BIGINT", ["province"])
+    return latest_totals(spark, f"{out}/totals", "province STRING, cnt BIGINT")
 
 
 def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, out_dir: str,
@@ -102,7 +100,7 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
 # ---- table jobs -------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    return work_dir(spark, "streams", name, input_tag(tables_dir))
+    return progress_dir(spark, name, table_path(tables_dir, "access_log"))
 
 
 def stream_access_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import input_tag, work_dir
+
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
@@ -28,7 +30,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     The path is used as a glob so that a table stored as one file streams too; files
     that later appear under a folder are picked up as new data.
     """
-    if not any(ch in path for ch in "*?[") and _is_file(spark, path):
+    if not any(ch in path for ch in "*?[") and _file_status(spark, path):
         # A one-character class turns the exact file name into a glob matching only it.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
@@ -37,12 +39,24 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     return reader.parquet(path)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a single file (checked through the Hadoop FileSystem API)."""
+def _file_status(spark: SparkSession, path: str):
+    """Status of ``path`` if it is a single file, else None (through the Hadoop FileSystem API)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    status = fs.getFileStatus(hpath) if fs.exists(hpath) else None
+    return status if status and status.isFile() else None
+
+
+def progress_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Folder for the progress and results of the stream ``name`` over ``source``.
+
+    A stream reads each file name once.  A table kept as one file that is replaced as a whole
+    therefore gets a new folder, and is read again.
+    """
+    status = _file_status(spark, source)
+    version = f"{source}:{status.getLen()}:{status.getModificationTime()}" if status else source
+    return work_dir(spark, "streams", name, input_tag(version))
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -81,8 +95,24 @@ def run_until_caught_up(updates: DataFrame, handle: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-def summed(spark: SparkSession, folder: str, schema: str, group: Sequence[str],
-           value: str = "cnt") -> DataFrame:
-    """Sum the per-batch count outputs under ``folder`` per ``group``."""
-    parts = spark.read.schema(schema).parquet(folder)
-    return parts.groupBy(*group).agg(F.sum(value).cast("long").alias(value))
+def add_to_totals(counts: DataFrame, folder: str, batch_id: int, value: str = "cnt") -> DataFrame:
+    """Add one micro-batch's ``counts`` to the result table in ``folder``; returns the new totals.
+
+    Two copies of the table take turns: a batch reads the one that the batch before wrote and
+    replaces the other.  A retried batch thus starts from the same totals and counts once, and
+    the cost of a batch does not grow with the number of batches.
+    """
+    spark, group = counts.sparkSession, [c for c in counts.columns if c != value]
+    if batch_id > 0:
+        counts = counts.unionByName(spark.read.schema(counts.schema).parquet(f"{folder}/copy={(batch_id - 1) % 2}"))
+    path = f"{folder}/copy={batch_id % 2}"
+    totals = counts.groupBy(*group).agg(F.sum(value).cast("long").alias(value))
+    totals.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(counts.schema).parquet(path)
+
+
+def latest_totals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The result table that ``add_to_totals`` wrote last."""
+    copies = spark.read.schema(f"{schema}, _batch INT").parquet(folder)
+    newest = copies.agg(F.max("_batch")).first()[0]
+    return copies.where(F.col("_batch") == newest).drop("_batch", "copy")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
-from quarry.session import input_tag, table_path, work_dir
-from quarry.streaming.common import (file_stream, first_arrivals, new_keys, run_until_caught_up,
-                                     summed, use_rocksdb_state, write_batch_output)
+from quarry.session import table_path
+from quarry.streaming.common import (add_to_totals, file_stream, latest_totals, progress_dir,
+                                     run_until_caught_up, use_rocksdb_state)
 
 CORPUS_SCHEMA = "doc_id BIGINT, line_no INT, line STRING, source STRING"
 
@@ -17,26 +17,22 @@ def word_count_stream(spark: SparkSession, source: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts over lines first seen per (doc_id, line_no); returns the counts.
 
-    State keeps one line per (doc_id, line_no) key -- the text is needed to count the
-    words of the first arrival once the key is known to be new.
+    State keeps the keys seen and not the text, as lines with the same key are copies.
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    stream = (file_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
-              .where(F.col("line").isNotNull()))
-    updates = first_arrivals(stream, ["doc_id", "line_no"], ["line"], ["line"])
+    fresh = (file_stream(spark, source, CORPUS_SCHEMA, max_files_per_trigger)
+             .where(F.col("line").isNotNull()).dropDuplicates(["doc_id", "line_no"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_keys(batch, ["doc_id", "line_no"], ["line"])
-        delta = (fresh.select(F.explode(tokens(F.col("line"))).alias("word"))
-                 .groupBy("word").agg(F.count(F.lit(1)).alias("cnt")))
-        write_batch_output(delta, f"{out}/deltas", batch_id)
+        words = batch.select(F.explode(tokens(F.col("line"))).alias("word"))
+        add_to_totals(words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt")), f"{out}/totals", batch_id)
 
-    run_until_caught_up(updates, handle, f"{out}/checkpoint")
-    return summed(spark, f"{out}/deltas", "word STRING, cnt BIGINT", ["word"])
+    run_until_caught_up(fresh, handle, f"{out}/checkpoint")
+    return latest_totals(spark, f"{out}/totals", "word STRING, cnt BIGINT")
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept up to date from the streamed corpus lines."""
-    out = work_dir(spark, "streams", "word_counts", input_tag(tables_dir))
+    out = progress_dir(spark, "word_counts", table_path(tables_dir, "corpus_lines"))
     return word_count_stream(spark, table_path(tables_dir, "corpus_lines"), out, 1)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.urls import parse_url_columns
 from quarry.plans.visits import rank_teachers
-from quarry.session import input_tag, table_path, work_dir
-from quarry.streaming.common import (file_stream, first_arrivals, new_keys, run_until_caught_up,
-                                     summed, use_rocksdb_state, write_batch_output)
+from quarry.session import table_path
+from quarry.streaming.common import (add_to_totals, file_stream, latest_totals, progress_dir,
+                                     run_until_caught_up, use_rocksdb_state)
 
 VISIT_SCHEMA = "visit_id BIGINT, ts TIMESTAMP, url STRING"
 PAIR_SCHEMA = "subject STRING, teacher STRING, cnt BIGINT"
@@ -19,40 +19,36 @@ def pair_counts_stream(spark: SparkSession, source: str, out_dir: str,
                        max_files_per_trigger: int | None = None, top_n: int | None = None) -> DataFrame:
     """Keep (subject, teacher) visit counts up to date; optionally the top n ranking.
 
-    Only the parsed pair of each visit is kept in state.  With ``top_n`` the ranking table
+    State keeps the visit ids seen, as copies of a visit are alike.  With ``top_n`` the ranking table
     ``<out>/ranking`` is replaced after every micro-batch.  Returns the counts.
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
     p = parse_url_columns(F.col("url"))
-    stream = (file_stream(spark, source, VISIT_SCHEMA, max_files_per_trigger)
-              .select("visit_id", "ts", p["subject"].alias("subject"),
-                      p["teacher"].alias("teacher"), p["ok"].alias("ok")))
-    updates = first_arrivals(stream, ["visit_id"], ["ts", "ok", "subject", "teacher"],
-                             ["subject", "teacher", "ok"])
+    fresh = (file_stream(spark, source, VISIT_SCHEMA, max_files_per_trigger)
+             .select("visit_id", p["subject"].alias("subject"), p["teacher"].alias("teacher"), p["ok"].alias("ok"))
+             .dropDuplicates(["visit_id"]).where("ok"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_keys(batch, ["visit_id"], ["subject", "teacher", "ok"]).where("ok")
-        delta = fresh.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt"))
-        write_batch_output(delta, f"{out}/deltas", batch_id)
-        counts = summed(spark, f"{out}/deltas", PAIR_SCHEMA, ["subject", "teacher"])
+        counts = add_to_totals(batch.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt")),
+                               f"{out}/totals", batch_id)
         if top_n:
             (rank_teachers(counts, top_n).select("subject", "teacher", "cnt", "rank")
              .write.mode("overwrite").parquet(f"{out}/ranking"))
 
-    run_until_caught_up(updates, handle, f"{out}/checkpoint")
-    return summed(spark, f"{out}/deltas", PAIR_SCHEMA, ["subject", "teacher"])
+    run_until_caught_up(fresh, handle, f"{out}/checkpoint")
+    return latest_totals(spark, f"{out}/totals", PAIR_SCHEMA)
 
 
 def stream_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts kept up to date from the streamed visit log."""
-    out = work_dir(spark, "streams", "pair_counts", input_tag(tables_dir))
+    out = progress_dir(spark, "pair_counts", table_path(tables_dir, "visit_log"))
     return pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out, 1)
 
 
 def stream_top3_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top three teachers per subject, replaced after every micro-batch."""
-    out = work_dir(spark, "streams", "top3_teachers", input_tag(tables_dir))
+    out = progress_dir(spark, "top3_teachers", table_path(tables_dir, "visit_log"))
     pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out, 1, top_n=3)
     return spark.read.schema("subject STRING, teacher STRING, cnt BIGINT, rank INT").parquet(
         f"{out}/ranking")
