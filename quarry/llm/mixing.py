@@ -43,6 +43,11 @@ def source_targets(sizes: list[int], weights: list[float], most: float = MOST_EP
     return targets
 
 
+def source_key(source: str | None) -> str:
+    """A text for each source, also for null."""
+    return "" if source is None else f"={source}"
+
+
 def time_of(due: Column, drift: Column) -> Column:
     """When a source has delivered the share ``due`` of its words.
 
@@ -71,22 +76,22 @@ def mix_sources(docs: DataFrame, size: str = "_size", weights: tuple[float, ...]
                     key=lambda row: (row[0] is None, row[0] or ""))
     cycle = [weights[i % len(weights)] for i in range(len(totals))]
     middle, spread = (max(weights) + min(weights)) / 2, (max(weights) - min(weights)) / 2 or 1
-    plan = [(name, total, target, drift * (weight - middle) / spread) for (name, total, _), weight, target
+    plan = [(source_key(name), total, target, drift * (weight - middle) / spread) for (name, total, _), weight, target
             in zip(totals, cycle, source_targets([row[1] for row in totals], cycle))]
-    sources = spark.createDataFrame(plan, "_label string, _source_size long, _target double, _drift double")
+    sources = spark.createDataFrame(plan, "_name string, _source_size long, _target double, _drift double")
 
     blocks = sum(row[2] for row in totals) // ROWS_PER_BLOCK + 1
+    # With a key that is never null, the window and the join share one shuffle of the rows.
     rows = (docs.withColumn("_order", F.xxhash64("doc_id"))
-            .withColumn("_block", F.pmod("_order", F.lit(blocks))))
+            .withColumn("_block", F.pmod("_order", F.lit(blocks)))
+            .withColumn("_name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
     earlier = Window.partitionBy("_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(F.col("source").alias("_name"), "_block").agg(F.sum(size).alias("_sum"))
+    starts = (rows.groupBy("_name", "_block").agg(F.sum(size).alias("_sum"))
               .withColumn("_start", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-              .join(sources, F.col("_name").eqNullSafe(F.col("_label"))).drop("_label")
-              .withColumnRenamed("_block", "_at"))
-    within = (Window.partitionBy("source", "_block").orderBy("_order", "doc_id")
+              .join(sources, "_name"))
+    within = (Window.partitionBy("_name", "_block").orderBy("_order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (rows.withColumn("_upto", F.sum(size).over(within))
-            .join(starts, F.col("source").eqNullSafe(F.col("_name")) & (F.col("_block") == F.col("_at"))))
+    rows = rows.withColumn("_upto", F.sum(size).over(within)).join(starts, ["_name", "_block"])
     middle_word = F.col("_start") + F.col("_upto") - F.col(size) / 2
     passes = F.coalesce(F.try_divide("_target", "_source_size"), F.lit(0.0))
     extra = middle_word < (passes - F.floor(passes)) * F.col("_source_size")
@@ -98,7 +103,7 @@ def mix_sources(docs: DataFrame, size: str = "_size", weights: tuple[float, ...]
 
     times = F.when(epochs > 0, F.transform(F.sequence(F.lit(0), F.greatest(epochs, F.lit(1)) - 1), read_at))
     return (rows.withColumn("_times", F.coalesce(times, F.array().cast("array<double>")))
-            .drop("_order", "_block", "_upto", "_start", "_sum", "_at", "_name", "_drift"))
+            .drop("_order", "_block", "_upto", "_start", "_sum", "_name", "_drift"))
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
