@@ -61,6 +61,11 @@ def masks(bits: int, flips: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in found]
 
 
+def constant(numbers: list[int]) -> Column:
+    """An array of numbers that Spark plans as one constant, however many there are."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+
+
 def odd(number: Column) -> Column:
     return F.bit_count(number) % 2 == 1
 
@@ -74,7 +79,7 @@ def with_partners(prints: DataFrame, most_bits: int) -> DataFrame:
     """
     halves = []
     for number, half in enumerate((F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32))):
-        near = F.transform(F.array(*map(F.lit, masks(32, 1))), lambda mask: half.bitwiseXOR(mask))
+        near = F.transform(constant(masks(32, 1)), lambda mask: half.bitwiseXOR(mask))
         own = F.array(half)
         keys = own if most_bits < 2 else F.when(odd(half), own).otherwise(F.concat(own, near))
         halves.append(F.transform(keys, lambda key: key + F.lit(number << 32)))
@@ -96,13 +101,12 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
     near, far = most_bits // 2, most_bits - most_bits // 2
 
     def ball(radius: int) -> Column:
-        return F.array(*[F.struct(F.lit(mask).cast("long").alias("mask"), F.lit(flips).alias("flips"))
-                         for flips in range(radius + 1) for mask in masks(64, flips)])
+        return constant([mask for flips in range(radius + 1) for mask in masks(64, flips)])
 
     wide = ball(far) if near == far else F.when(odd(F.col("fp")), ball(far)).otherwise(ball(near))
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few rows that grow to many
-    groups = (prints.repartition(tasks, "fp").select("fp", F.explode(wide).alias("v"))
-              .select("fp", F.col("fp").bitwiseXOR(F.col("v.mask")).alias("variant"), F.col("v.flips").alias("flips"))
+    groups = (prints.repartition(tasks, "fp").select("fp", F.explode(wide).alias("mask"))
+              .select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("variant"), F.bit_count("mask").alias("flips"))
               .groupBy("variant")
               .agg(F.min(F.when(F.col("flips") <= near, F.col("fp"))).alias("a"), F.collect_list("fp").alias("members"))
               .where(F.col("a").isNotNull() & (F.size("members") > 1)))
