@@ -1,9 +1,9 @@
 """Top teachers per subject: the packaged ranking job.
 
 Reads a visit log (Parquet with visit_id, ts, url), drops re-sent copies, sets malformed
-URLs aside in a quarantine folder, counts visits per (subject, teacher), stores the counts
+URLs aside in a quarantine folder and logs their number, counts visits per (subject, teacher), stores the counts
 durably for reuse, and writes the top n teachers of every subject into one folder per
-subject (``<output>/ranked/subject=<s>``) plus the text lines ``(subject,(teacher,cnt))``.
+subject (``<output>/ranked/subject_folder=<s>``) plus the text lines ``(subject,(teacher,cnt))``.
 Every output is replaced on rerun.
 
     python -m quarry.jobs.top_teachers --input <visit_log.parquet> --output <folder> [--n 3]
@@ -12,12 +12,15 @@ Every output is replaced on rerun.
 from __future__ import annotations
 
 import argparse
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.urls import parse_url_columns
 
+log = logging.getLogger(__name__)
+
 
 def run(spark: SparkSession, input_path: str, output_dir: str, n: int = 3) -> DataFrame:
     """Run the job; returns the ranked rows (subject, teacher, cnt, rank, value)."""
@@ -30,7 +33,9 @@ def run(spark: SparkSession, input_path: str, output_dir: str, n: int = 3) -> Da
     p = parse_url_columns(F.col("url"))
     malformed = (visit_log.select("visit_id", "ts", "url", p["reason"].alias("reason"))
                  .where(F.col("reason").isNotNull()))
-    write_parquet(malformed, f"{out}/quarantine")
+    counted = Observation("malformed_urls")
+    write_parquet(malformed.observe(counted, F.count(F.lit(1)).alias("urls")), f"{out}/quarantine")
+    log.warning("%d malformed URLs set aside in %s/quarantine", counted.get["urls"], out)
 
     # Durable counts: written once, everything after reads the stored table.
     counts = write_parquet(count_pairs(visit_log), f"{out}/pair_counts")

@@ -36,12 +36,16 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_by_key(df: DataFrame, key: str, path: str) -> None:
-    """One folder per distinct ``key`` value (``key=value``), one file in each.
+    """One folder per distinct ``key`` value (``<key>_folder=value``), one file in each.
 
     Rows are hash-partitioned by the key first, so each key's rows are written by one
-    task.  The output is partition-pruned when read back with a filter on the key.
+    task.  ``key`` itself stays a column of the files, so it reads back with its own type.
+    The folder of an empty text is ``-``, and texts of dashes alone get one more.
     """
-    (df.repartition(key).write.mode("overwrite").partitionBy(key).parquet(path))
+    name = F.col(key).cast("string")
+    folder = F.when(name.rlike("^-*$"), F.concat(F.lit("-"), name)).otherwise(name)
+    (df.withColumn(f"{key}_folder", folder).repartition(key)
+     .write.mode("overwrite").partitionBy(f"{key}_folder").parquet(path))
 
 
 def save_catalog_table(df: DataFrame, name: str) -> DataFrame:

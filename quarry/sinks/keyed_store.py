@@ -22,6 +22,13 @@ UPSERT = ("INSERT INTO kv(k, v) VALUES (?, ?) "
           "ON CONFLICT(k) DO UPDATE SET v = excluded.v")
 
 
+def _local_folder(folder: str) -> str:
+    """``folder`` as a path that SQLite can open: a mounted one that all executors share."""
+    if "://" in folder and not folder.startswith("file://"):
+        raise ValueError(f"the store needs a mounted folder shared by all executors, not {folder}")
+    return folder.removeprefix("file:")
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return os.path.join(folder, f"shard-{shard:05d}.sqlite")
 
@@ -36,7 +43,7 @@ def _open(folder: str, shard: int) -> sqlite3.Connection:
 def upsert_counts(df: DataFrame, key: str, value: str, folder: str, shards: int,
                   batch_size: int = 5000) -> None:
     """Upsert (key, value) rows of ``df`` into the store at ``folder``."""
-    local_folder = folder.removeprefix("file:")
+    local_folder = _local_folder(folder)
     routed = df.select(F.col(key), F.col(value)).repartition(shards, F.col(key))
 
     def open_writer(partition_id: int) -> sqlite3.Connection:
@@ -55,7 +62,7 @@ def upsert_counts(df: DataFrame, key: str, value: str, folder: str, shards: int,
 def read_counts(spark: SparkSession, folder: str, shards: int, key: str = "key",
                 value: str = "value") -> DataFrame:
     """All entries of the store, read by one task per shard; a missing shard is an error."""
-    local_folder = folder.removeprefix("file:")
+    local_folder = _local_folder(folder)
     schema = f"{key} STRING, {value} BIGINT"
 
     def read(batches):

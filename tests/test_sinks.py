@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans.storage import jdbc_roundtrip
@@ -38,14 +39,16 @@ def test_json_lines_keep_nulls_and_unicode(spark, scratch):
 
 
 def test_write_by_key_gives_one_folder_per_key(spark, scratch):
-    df = spark.createDataFrame([("java", "ann", 3), ("java", "bob", 2), ("PHP", "cy", 1)],
+    df = spark.createDataFrame([("java", "ann", 3), ("java", "bob", 2), ("PHP", "cy", 1),
+                                ("", "dee", 1), (None, "eve", 1), ("007", "flo", 1), ("-", "gus", 1)],
                                "subject string, teacher string, cnt long")
     out = str(scratch / "by_key")
     write_by_key(df, "subject", out)
-    folders = sorted(d for d in os.listdir(out) if d.startswith("subject="))
-    assert folders == ["subject=PHP", "subject=java"]
-    back = spark.read.parquet(out).where(F.col("subject") == "java")
-    assert sorted(r.teacher for r in back.collect()) == ["ann", "bob"]
+    folders = sorted(d for d in os.listdir(out) if d.startswith("subject_folder="))
+    assert folders == [f"subject_folder={name}" for name in
+                       ("-", "--", "007", "PHP", "__HIVE_DEFAULT_PARTITION__", "java")]
+    back = spark.read.parquet(out).select(df.columns)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
 
 
 def test_catalog_table_replaced_on_rerun(spark):
@@ -66,6 +69,18 @@ def test_jdbc_round_trip_keeps_case_accents_and_empty_word(spark):
     assert again.count() == len(words)
 
 
+def test_jdbc_round_trip_keeps_words_longer_than_a_varchar(spark):
+    words = [("w" * 40_000, 1), ("short", 2)]
+    df = spark.createDataFrame(words, "word string, cnt long")
+    back = jdbc_roundtrip(df, derby_memory_url("quarry_test"), "long_counts", {"word": 40_000}, slots=2)
+    assert sorted(tuple(r) for r in back.select("word", "cnt").collect()) == sorted(words)
+
+
+def test_keyed_store_needs_a_mounted_folder(spark):
+    with pytest.raises(ValueError, match="mounted folder"):
+        read_counts(spark, "hdfs://cluster/store", 4)
+
+
 def test_keyed_store_upserts_replace_values(spark, scratch):
     folder = str(scratch / "store")
     first = spark.createDataFrame([("a", 1), ("b", 2), ("", 7)], "k string, v long")
