@@ -6,11 +6,16 @@ unknown codes.  Matching is exact: case and surrounding spaces matter.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_fields
-from quarry.session import read_table
+from quarry.session import input_tag, read_table, work_dir
+from quarry.sinks.files import write_parquet
+
+log = logging.getLogger(__name__)
 
 # Country code -> country name, and the name used for every other code.
 COUNTRY_NAMES = {"cn": "中国", "us": "美国", "jp": "日本"}
@@ -40,8 +45,13 @@ def enrich_codes(spark: SparkSession, coded: DataFrame,
 
 
 def country_name_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each coded line with its country name and payload."""
-    out, _ = enrich_codes(spark, read_table(spark, tables_dir, "coded_lines"))
+    """Each coded line with its country name and payload; logs how many lines were skipped.
+
+    The result is stored, so that lines are counted in the pass that writes it.
+    """
+    out, seen = enrich_codes(spark, read_table(spark, tables_dir, "coded_lines"))
+    out = write_parquet(out, work_dir(spark, "outputs", "country_names", input_tag(tables_dir)))
+    log.warning("%d coded lines skipped: NULL or without a comma", seen.get["skipped_lines"])
     return out
 
 

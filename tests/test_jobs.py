@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from quarry.plans import access, corpus, scores, sketches, visits
+from quarry.plans import access, coded, corpus, people, scores, sketches, visits
 from quarry.plans.rules import resolve_rules
 from quarry.sources.jdbc import column_bounds_sql
 from tests.conftest import rows_of
@@ -86,3 +86,14 @@ def test_named_geometric_mean_aggregate(spark, scratch, texts, n, gm):
 def test_bounds_are_quoted_as_the_database_does():
     assert column_bounds_sql("jdbc:mysql://host/db", "t", "id") == "(SELECT MIN(`id`) AS lo, MAX(`id`) AS hi FROM t) b"
     assert 'MIN("id")' in column_bounds_sql("jdbc:postgresql://host/db", "t", "id")
+
+
+def test_skipped_and_incomplete_lines_are_reported(spark, scratch, caplog):
+    def table(name, lines):
+        spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(f"{scratch}/lines/{name}.parquet")
+
+    table("coded_lines", ["cn,a", "no comma", None, "xx,b"])
+    table("person_lines", ["1 ann 30 7", "2 bob 31", "3 cid x 9", None])
+    assert coded.country_name_enrichment(spark, f"{scratch}/lines").count() == 2
+    assert people.person_records_inline(spark, f"{scratch}/lines").count() == 3
+    assert "2 coded lines skipped" in caplog.text and "2 person lines have" in caplog.text
