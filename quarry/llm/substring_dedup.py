@@ -80,11 +80,12 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
     return bits.ravel()
 
 
-def later_windows(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFrame:
-    """doc_id and starts (packed 32-bit numbers): windows that also start earlier.
+def candidate_windows(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFrame:
+    """Windows that may repeat: hashes a and b, doc_id and start; or starts already settled.
 
     Each batch of rows settles its own repeats and sends on the first of every window, so a
-    passage found everywhere costs a row per batch.
+    passage found everywhere costs a row per batch.  Rows with ``settled`` (packed 32-bit
+    numbers) have their doc_id as ``a``, which spreads them over all tasks, and no ``b``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
@@ -115,7 +116,7 @@ def later_windows(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFra
             edges = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
             packed = [part.tobytes() for part in np.split(start, edges[1:])] if len(doc) else []
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(edges), pa.int64()), pa.array(doc[edges]), pa.array(doc[edges]),
+                [pa.array(doc[edges]), pa.nulls(len(edges), pa.int64()), pa.array(doc[edges]),
                  pa.nulls(len(edges), pa.int32()), pa.array(packed, pa.binary())], names=names)
 
     def window_rows(a, b, doc, start):
@@ -123,7 +124,12 @@ def later_windows(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFra
                                            pa.array(start), pa.nulls(len(a), pa.binary())], names=names)
 
     names = ["a", "b", "doc_id", "start", "settled"]
-    rows = docs.select("doc_id", "text").mapInArrow(find, "a long, b long, doc_id long, start int, settled binary")
+    return docs.select("doc_id", "text").mapInArrow(find, "a long, b long, doc_id long, start int, settled binary")
+
+
+def later_windows(docs: DataFrame, repeated: np.ndarray, window: int) -> DataFrame:
+    """doc_id, starts and settled (packed 32-bit numbers): windows that also start earlier."""
+    rows = candidate_windows(docs, repeated, window)
     place = F.rank().over(Window.partitionBy("a", "b").orderBy("doc_id", "start"))
     return (rows.withColumn("place", place).where("settled IS NOT NULL OR place > 1")
             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("settled").alias("settled")))
