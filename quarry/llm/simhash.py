@@ -114,11 +114,12 @@ def near_links(prints: DataFrame, most_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """doc_id, fingerprint (long) and component_id, one row per row of ``docs``.
+    """doc_id, fingerprint (long), component_id and kept_fingerprint, one row per row of ``docs``.
 
     Documents whose fingerprints differ in ``most_bits`` (0 to 3) or fewer are linked, and
-    component_id is the smallest doc_id reachable over links.  Texts without words (null too)
-    have fingerprint 0 and are linked like any other.
+    component_id is the smallest doc_id reachable over links, and kept_fingerprint the least one
+    that has this doc_id there.  Texts without words (null too) have fingerprint 0 and are linked
+    like any other.
     """
     if not 0 <= most_bits <= 3:
         raise ValueError("most_bits must be 0 to 3")
@@ -128,9 +129,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
     found = connected_components(links)
     joined = distinct.join(found, distinct["fp"] == found["node"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component"))
-    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = joined.join(smallest, "component").select(F.col("fp").alias("fingerprint"), "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = joined.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "fp")).alias("kept"))
+    labels = joined.join(smallest, "component").select(
+        F.col("fp").alias("fingerprint"), F.col("kept.first").alias("component_id"), F.col("kept.fp").alias("kept_fingerprint"))
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "kept_fingerprint")
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies: the least doc_id, then fingerprint.
+
+    Rows that share a doc_id, or have none, are told apart by their fingerprint; if that is equal
+    too, the least row stays.
+    """
+    found = stored(near_duplicates(docs))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("kept_fingerprint"))
+    shared = stored(found.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    gone = stored(found.where(~kept).select("doc_id").union(shared).distinct())
+    single = docs.where("doc_id IS NOT NULL").join(gone, "doc_id", "left_anti").select(docs.columns)
+    if shared.isEmpty():
+        return single
+    print_of = F.udf(lambda text: fingerprint((text or "").encode()), "long")
+    stay = found.where(kept).select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_kept")).distinct()
+    rows = docs.join(shared.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    rows = rows.withColumn("_print", print_of("text")).join(
+        stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_kept")), "left_semi")
+    least = rows.groupBy("doc_id", "_print").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return single.union(least.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
