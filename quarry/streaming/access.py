@@ -15,6 +15,9 @@ from quarry.streaming.common import (add_to_totals, file_stream, first_arrivals,
 
 ACCESS_SCHEMA = "req_id BIGINT, ingest_ts TIMESTAMP, line STRING"
 
+#: Rows that each micro-batch dropped as too late.
+LATE = "batch LONG, dropped LONG"
+
 
 def _access_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     return file_stream(spark, source, ACCESS_SCHEMA, max_files)
@@ -68,6 +71,12 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
     return latest_totals(spark, f"{out}/totals", "province STRING, cnt BIGINT")
 
 
+def late_rows(spark: SparkSession, out_dir: str) -> int:
+    """Rows that ``hourly_province_stream`` has dropped as too late, over all its runs."""
+    late = spark.read.schema(LATE).parquet(f"{out_dir.rstrip('/')}/late")
+    return late.groupBy("batch").agg(F.max("dropped").alias("dropped")).agg(F.sum("dropped")).first()[0] or 0
+
+
 def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, out_dir: str,
                            lateness: str = "36 hours",
                            max_files_per_trigger: int | None = None) -> DataFrame:
@@ -75,7 +84,7 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
 
     Event time comes from the line.  Re-sent copies of a request within the lateness
     window count once; rows arriving after their hour has closed are dropped, as the
-    watermark promises.  Hours are emitted (appended) once closed; the output table is a
+    watermark promises, and ``late_rows`` tells how many.  Hours are emitted (appended) once closed; the output table is a
     file sink with exactly-once appends.
     """
     use_rocksdb_state(spark)
@@ -93,7 +102,12 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
     query = (hourly.writeStream.outputMode("append").format("parquet")
              .option("path", f"{out}/hourly").option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    dropped, ended = {}, False
+    while not ended:  # a query remembers the progress of its last batches only
+        ended = query.awaitTermination(1)
+        for progress in query.recentProgress:
+            dropped[progress.batchId] = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+    spark.createDataFrame(list(dropped.items()), LATE).coalesce(1).write.mode("append").parquet(f"{out}/late")
     return spark.read.schema("hour TIMESTAMP, province STRING, cnt BIGINT").parquet(f"{out}/hourly")
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.plans import access, corpus, visits
-from quarry.streaming.access import dedup_access_stream, hourly_province_stream, province_counts_stream
+from quarry.streaming.access import dedup_access_stream, hourly_province_stream, late_rows, province_counts_stream
 from quarry.streaming.corpus import word_count_stream
 from quarry.streaming.visits import pair_counts_stream
 from tests.conftest import rows_of
@@ -89,6 +89,16 @@ def test_hourly_stream_counts_closed_hours(spark, scratch):
     assert ("2026-03-02T10:00:00", "South", 1) in got
 
 
+def test_hourly_stream_counts_rows_that_come_too_late(spark, scratch):
+    src, out = str(scratch / "late_access"), str(scratch / "late_out")
+    rules = spark.createDataFrame(RULES, "rule_id long, line string")
+    minutes = [0, 200, 210, 5]  # the last file holds a request of an hour long closed
+    write_files(spark, src, [[(i, T0, access_line("1.0.0.1", m))] for i, m in enumerate(minutes)], ACCESS_SCHEMA)
+    for _ in range(2):
+        hourly_province_stream(spark, src, rules, out, lateness="10 minutes", max_files_per_trigger=1)
+        assert late_rows(spark, out) == 1
+
+
 VISIT_SCHEMA = "visit_id long, ts timestamp, url string"
 
 
