@@ -19,6 +19,8 @@ from quarry.session import checkpoint_root
 SPACE = r"\x20\x09-\x0D"
 #: Bytes of text that a Python task looks at together.
 PIECE_BYTES = 4 << 20
+#: Most groups that are broadcast for being large.
+LARGE_GROUPS = 10_000
 #: Words are byte runs between these bytes.
 SPACES = bytes([32, 9, 10, 11, 12, 13])
 #: For each byte, itself in lower case if it can be in a word of letters, else a space.
@@ -41,6 +43,25 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Left join of ``rows`` with ``groups``, which has one row per ``key`` and its number of rows, ``size``.
+
+    A group that holds over 1/``LARGE_GROUPS`` of all rows is broadcast, which are at most
+    ``LARGE_GROUPS`` groups, so its rows stay spread over all tasks.  So do rows without a key.
+    ``rows`` is read three times: pass a stored table.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) > total / LARGE_GROUPS
+    hot = F.broadcast(groups.where(large))
+    keyed = rows.where(F.col(key).isNotNull())
+    rest = keyed.join(hot.select(key), key, "left_anti").join(groups.where(~large), key, "left")
+    unkeyed = rows.where(F.col(key).isNull())
+    for name, kind in groups.dtypes:
+        if name != key:
+            unkeyed = unkeyed.withColumn(name, F.lit(None).cast(kind))
+    return rest.unionByName(keyed.join(hot, key)).unionByName(unkeyed)
+
+
 def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``most`` bytes of text each, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
