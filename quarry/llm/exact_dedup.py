@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import SPACE, stored
+from quarry.llm.common import SPACE, stored, with_groups
 from quarry.session import read_table
 
 PREFIX_CHARS = 256
@@ -38,11 +38,9 @@ def exact_duplicates(docs: DataFrame, text: Column, *carry: str) -> DataFrame:
                   .join(F.broadcast(slots), "_slot", "left")
                   .withColumn("_full", F.when(F.col("_open"), F.sha2("_text", 256)))
                   .drop("_text", "_slot", "_open", "_length", "_start"))
-    groups = (rows.where("_full IS NOT NULL").groupBy(F.col("_full").alias("_key"))
-              .agg(F.min("doc_id").alias("_first"), F.count("*").alias("_size")).where("_size > 1"))
-    # Settled rows have no full hash; a key of their own spreads them over the join's tasks.
-    key = F.coalesce("_full", F.concat(F.lit("#"), F.col("doc_id").cast("string")))
-    return (rows.withColumn("_key", key).join(groups, "_key", "left")
+    groups = stored(rows.where("_full IS NOT NULL").groupBy("_full")
+                    .agg(F.min("doc_id").alias("_first"), F.count("*").alias("_size")).where("_size > 1"))
+    return (with_groups(rows, groups, "_full", "_size")
             .withColumn("keep_id", F.coalesce("_first", "doc_id"))
             .withColumn("group_size", F.coalesce("_size", F.lit(1)).cast("long"))
             .select("doc_id", *carry, "keep_id", "group_size", (F.col("keep_id") == F.col("doc_id")).alias("kept")))

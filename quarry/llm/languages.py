@@ -26,11 +26,17 @@ RIDGE = 1e-3
 SAMPLE_PER_LANGUAGE = 500
 SAMPLE_CHARS = 20_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Characters among which letters are looked for; \w also has digits, fractions and the like.
+WORD = re.compile(r"[^\W\d_]+")
 #: Texts multiplied at once.
 ROWS = 128
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character of ``text`` is a letter."""
+    return any(any(map(str.isalpha, found[0])) for found in WORD.finditer(text))
+
+
 def presence(texts: list[bytes]) -> np.ndarray:
     """For each text, which runs it contains, each length scaled to unit norm."""
     found = np.zeros((len(texts), len(RUNS), BUCKETS), np.float32)
@@ -85,7 +91,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model knows no language, gets "und" with score 0.
     """
     def work(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        lettered = [bool(model.languages and LETTER.search(text.decode())) for text in texts]
+        lettered = [bool(model.languages and has_letter(text.decode())) for text in texts]
         scores = model.scores(texts) if model.languages else np.zeros((len(texts), 1))
         best, top = scores.argmax(axis=1), np.clip((scores.max(axis=1) + 1) / 2, 0, 1)
         return {"doc_id": rows.column("doc_id"),
