@@ -2,8 +2,8 @@
 
 from quarry.operators.dedup import first_per_key
 from quarry.operators.ranking import top_n_per_group, top_k, ordered_members
-from quarry.operators.ranges import bucket_ranges, range_join, broadcast_if_small
+from quarry.operators.ranges import aligned_blocks, range_join, range_lookup
 from quarry.operators.sampling import md5_sample
 
 __all__ = ["first_per_key", "top_n_per_group", "top_k", "ordered_members",
-           "bucket_ranges", "range_join", "broadcast_if_small", "md5_sample"]
+           "aligned_blocks", "range_join", "range_lookup", "md5_sample"]

@@ -6,8 +6,7 @@ Access lines are pipe-separated: 0 event time (``yyyyMMddHHmmssSSS`` then extra
 represented by its earliest delivery (earliest ingest_ts, then smallest line).
 
 Address lookup resolves the usable IP rules into disjoint intervals and joins each request's
-address number with them through the bucketed range join (``quarry.operators.ranges``).  A request is ``malformed`` without a
-valid address, ``unmatched`` when no rule contains it, ``ambiguous`` when the containing
+address number up in them (``quarry.operators.ranges``).  A request is ``malformed`` without a valid address, ``unmatched`` when no rule contains it, ``ambiguous`` when the containing
 rules name more than one province, else ``matched``.
 """
 
@@ -21,11 +20,11 @@ from quarry.functions.text import split_fields
 from quarry.functions.timeutil import compact_utc_timestamp, utc_date
 from quarry.functions.urls import HOST_PATTERN
 from quarry.operators.dedup import first_per_key
-from quarry.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_join
+from quarry.operators.ranges import DEFAULT_MAX_BROADCAST_ROWS, range_join, range_lookup
 from quarry.operators.ranking import top_k, top_n_per_group
-from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
+from quarry.plans.rules import parse_rules, resolved_rules, usable_rules
 from quarry.plans.visits import count_pairs
-from quarry.session import checkpoint_root, input_tag, read_table, work_dir
+from quarry.session import input_tag, read_table, work_dir
 from quarry.sinks.files import write_parquet, write_partitioned
 
 BLOCK_BITS = 16
@@ -96,8 +95,8 @@ def locate(reqs: DataFrame, intervals: DataFrame,
     ``intervals`` come from ``resolve_rules``: they never overlap, so each request meets one
     at most and the join gives one row per request without an aggregate.
     """
-    found = range_join(reqs, "ip_num", intervals.select("lo", "hi", "province", F.col("status").alias("_status")),
-                       how="left", max_broadcast_rows=max_broadcast_rows)
+    found = range_lookup(reqs, "ip_num", intervals.select("lo", "hi", "province", F.col("status").alias("_status")),
+                         max_broadcast_rows=max_broadcast_rows)
     status = (F.when(F.col("ip_num").isNull(), F.lit("malformed"))
               .otherwise(F.coalesce("_status", F.lit("unmatched"))))
     return found.select(*reqs.columns, "province", status.alias("status"))
@@ -107,16 +106,10 @@ def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules")))
 
 
-def resolved_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rule table as disjoint intervals, resolved once and kept in the checkpoint folder."""
-    checkpoint_root(spark)
-    return resolve_rules(_rules(spark, tables_dir)).checkpoint()
-
-
 def located_requests(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     """Requests of the access log with ip_num, province, status and ``extra`` fields."""
     reqs = requests(read_table(spark, tables_dir, "access_log"), ["ip_num", *extra])
-    return locate(reqs, resolved_rules(spark, tables_dir))
+    return locate(reqs, resolved_rules(read_table(spark, tables_dir, "ip_rules")))
 
 
 # ---- table jobs -------------------------------------------------------------------------
@@ -171,7 +164,7 @@ def province_coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     parsed = with_line_fields(access, "req_id", "ingest_ts", "ip_num")
     per_req = first_per_key(parsed, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"],
                             count_as="copies")
-    located = locate(per_req, resolved_rules(spark, tables_dir))
+    located = locate(per_req, resolved_rules(read_table(spark, tables_dir, "ip_rules")))
     parsed_rules = parse_rules(read_table(spark, tables_dir, "ip_rules"))
     usable = usable_rules(parsed_rules).select(F.count(F.lit(1))).scalar()
     rejected = parsed_rules.where("NOT ok").select(F.count(F.lit(1))).scalar()

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.ipv4 import register_ipv4_sql
 from quarry.plans.access import requests
-from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
-from quarry.session import checkpoint_root, input_tag, read_table, work_dir
+from quarry.plans.rules import parse_rules, resolved_rules, usable_rules
+from quarry.session import input_tag, read_table, work_dir
 from quarry.sinks.files import write_json_lines
 
 BUCKET_BITS = 16
@@ -81,14 +81,10 @@ def register_request_views(spark: SparkSession, tables_dir: str) -> None:
     rules.createOrReplaceTempView("rules")
 
 
-def register_lookup_functions(spark: SparkSession) -> None:
-    """Register ``ip_to_long`` and ``ip_to_province`` (needs the ``rules`` view).
-
-    The rules are resolved into disjoint intervals once, kept in the checkpoint folder.
-    """
+def register_lookup_functions(spark: SparkSession, tables_dir: str) -> None:
+    """Register ``ip_to_long`` and ``ip_to_province``, which reads the stored intervals of the rules."""
     register_ipv4_sql(spark)
-    checkpoint_root(spark)
-    resolve_rules(spark.table("rules")).checkpoint().createOrReplaceTempView("rule_intervals")
+    resolved_rules(read_table(spark, tables_dir, "ip_rules")).createOrReplaceTempView("rule_intervals")
     for statement in LOOKUP_FUNCTIONS:
         spark.sql(statement)
 
@@ -104,7 +100,7 @@ def province_requests_lookup(spark: SparkSession, tables_dir: str,
                              output_dir: str | None = None) -> DataFrame:
     """Matched requests per province via the lookup function; written as JSON lines."""
     register_request_views(spark, tables_dir)
-    register_lookup_functions(spark)
+    register_lookup_functions(spark, tables_dir)
     counts = spark.sql(PROVINCE_COUNTS_BY_LOOKUP)
     out = output_dir or work_dir(spark, "outputs", "province_requests", input_tag(tables_dir))
     write_json_lines(counts, out)

@@ -8,17 +8,16 @@ province is not empty.  Usable rules with the same (lo, hi, province) are one ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_fields
-from quarry.operators.ranges import DEFAULT_BUCKET_BITS, bucket_ranges, range_join
+from quarry.operators.ranges import range_join
+from quarry.operators.sweep import running_totals, with_next
 from quarry.session import input_tag, read_table, work_dir
-from quarry.sinks.files import write_parquet
+from quarry.sinks.files import is_written, write_parquet
 
 MAX_IPV4 = 4294967295
-# Addresses in the blocks that rules are resolved in.
-BLOCK = 1 << DEFAULT_BUCKET_BITS
 
 
 def _bound(text):
@@ -87,40 +86,52 @@ def overlapping_rules(rules: DataFrame, max_broadcast_rows: int | None = 2_000_0
                     F.least("hi_a", "hi_b").alias("to_n")))
 
 
-def _unbroken(rows: DataFrame, *within: str) -> DataFrame:
-    """``rows`` (lo, hi, status, province) with touching rows of equal status and province joined."""
-    in_order = Window.partitionBy(*within).orderBy("lo")
-    same = ((F.lag("hi").over(in_order) + 1 == F.col("lo")) & (F.lag("status").over(in_order) == F.col("status"))
-            & F.lag("province").over(in_order).eqNullSafe(F.col("province")))
-    return (rows.withColumn("_new", F.coalesce(~same, F.lit(True)).cast("int"))
-            .withColumn("_run", F.sum("_new").over(in_order))
-            .groupBy(*within, "_run", "status", "province").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-            .drop("_run"))
-
-
 def resolve_rules(rules: DataFrame) -> DataFrame:
     """Disjoint intervals (lo, hi, status, province) that say what the rules say of each address.
 
     Status is ``matched`` if all rules that contain an address name one province, and
     ``ambiguous`` (province null) if they name several.  Intervals are as long as possible.
 
-    Rules are cut at the edges of /16 blocks, and each block is resolved by itself: every
-    start of a rule and every number after an end begins a stretch that the same rules cover.
-    Only stretches at block edges, two per block at most, are then joined across blocks.
+    A sweep over the rules' edges keeps, for each province, how many of its rules are open.  Where a
+    province opens or closes, a second sweep keeps how many provinces are open and the sum of their
+    numbers: while a single one is open, that sum is its number.  The work grows with the number of rules,
+    however deeply they are nested and however wide they are.
+    """
+    edge = F.struct(F.col("lo").alias("at"), F.lit(1).alias("opened")), F.struct((F.col("hi") + 1).alias("at"), F.lit(-1).alias("opened"))
+    edges = (rules.select("province", F.inline(F.array(*edge))).groupBy("province", "at").agg(F.sum("opened").alias("opened")))
+    swept = running_totals(edges, "at", ["opened"], ["province"])
+    turned = (F.col("opened_total") > 0).cast("int") - (F.col("opened_total") > F.col("opened")).cast("int")
+    numbers = rules.select("province").distinct().withColumn("number", F.row_number().over(Window.orderBy("province")).cast("long"))
+    turns = swept.withColumn("open", turned).where("open <> 0").join(numbers, "province")
+    steps = turns.groupBy("at").agg(F.sum("open").alias("open"), F.sum(F.col("open") * F.col("number")).alias("number"))
+
+    def state(open_: Column, number: Column) -> Column:
+        """The number of the one open province, 0 for none and -1 for several."""
+        return F.when(open_ == 1, number).when(open_ == 0, 0).otherwise(-1)
+
+    totals = running_totals(steps, "at", ["open", "number"])
+    now = state(F.col("open_total"), F.col("number_total"))
+    before = state(F.col("open_total") - F.col("open"), F.col("number_total") - F.col("number"))
+    changes = totals.where(now != before).select("at", now.alias("number"))
+    return (with_next(changes, "at", "until").where("number <> 0").join(numbers, "number", "left")
+            .select(F.col("at").alias("lo"), (F.col("until") - 1).alias("hi"),
+                    F.when(F.col("number") > 0, "matched").otherwise("ambiguous").alias("status"), "province"))
+
+
+def resolved_rules(rules: DataFrame) -> DataFrame:
+    """``resolve_rules`` of the usable lines of ``rules``, resolved once and read from a stored table afterwards.
+
+    The table is found by what the rules say, so all jobs share it, changed rules get a new one, and
+    the order and ids of lines do not matter.
     """
-    block = F.col("bucket") * BLOCK
-    pieces = bucket_ranges(rules).select(
-        "bucket", "province", F.greatest("lo", block).alias("from_n"), F.least("hi", block + BLOCK - 1).alias("to_n"))
-    cuts = pieces.select("bucket", F.explode(F.array(F.col("from_n"), F.col("to_n") + 1)).alias("lo")).distinct()
-    following = F.lead("lo").over(Window.partitionBy("bucket").orderBy("lo"))
-    stretches = cuts.withColumn("hi", following - 1).where("hi IS NOT NULL")
-    one = F.min("province") == F.max("province")
-    judged = (stretches.join(pieces, "bucket").where("lo BETWEEN from_n AND to_n").groupBy("bucket", "lo", "hi")
-              .agg(F.when(one, F.lit("matched")).otherwise(F.lit("ambiguous")).alias("status"),
-                   F.when(one, F.min("province")).alias("province")))
-    runs = _unbroken(judged, "bucket").select("lo", "hi", "status", "province")
-    at_edge = (F.col("lo") % BLOCK == 0) | (F.col("hi") % BLOCK == BLOCK - 1)
-    return runs.where(~at_edge).unionByName(_unbroken(runs.where(at_edge))).select("lo", "hi", "status", "province")
+    usable = usable_rules(parse_rules(rules))
+    spark = rules.sparkSession
+    digests = [F.expr(f"bit_xor(xxhash64({salt}, lo, hi, province))") for salt in (1, 2)]
+    identity = "-".join(str(value or 0) for value in usable.agg(F.count("*"), *digests).first())
+    path = work_dir(spark, "tables", "province_intervals", identity)
+    if not is_written(spark, path):
+        write_parquet(resolve_rules(usable), path)
+    return spark.read.schema("lo LONG, hi LONG, status STRING, province STRING").parquet(path)
 
 
 # ---- table jobs -------------------------------------------------------------------------
@@ -144,6 +155,5 @@ def ip_rule_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_atoms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rules as disjoint intervals with their province or ambiguity; written as a table."""
-    rules = usable_rules(parse_rules(read_table(spark, tables_dir, "ip_rules")))
-    return write_parquet(resolve_rules(rules), work_dir(spark, "tables", "province_atoms", input_tag(tables_dir)))
+    """The rules as disjoint intervals with their province or ambiguity: the table that all lookups read."""
+    return resolved_rules(read_table(spark, tables_dir, "ip_rules"))

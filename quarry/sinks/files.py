@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,12 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a complete table stands at ``path``: a write that broke off leaves no marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_partitioned(df: DataFrame, column: str, path: str) -> DataFrame:
     """Write ``df`` with one folder per value of ``column`` (replacing it) and return the table.
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.access import locate, with_line_fields
-from quarry.plans.rules import parse_rules, resolve_rules, usable_rules
+from quarry.plans.rules import resolved_rules
 from quarry.operators.ranges import range_join
 from quarry.session import read_table, table_path
-from quarry.sinks.files import write_parquet
 from quarry.streaming.common import (add_to_totals, file_stream, first_arrivals, latest_totals, new_keys,
                                      progress_dir, run_until_caught_up, use_rocksdb_state, write_batch_output)
 
@@ -55,7 +54,7 @@ def province_counts_stream(spark: SparkSession, source: str, rules: DataFrame, o
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    intervals = write_parquet(resolve_rules(usable_rules(parse_rules(rules))), f"{out}/rules")
+    intervals = resolved_rules(rules)
     stream = with_line_fields(_access_stream(spark, source, max_files_per_trigger),
                               "req_id", "ingest_ts", "ip_num")
     updates = first_arrivals(stream, ["req_id"], ["ingest_ts", "ip_num"], ["ip_num"])
@@ -89,7 +88,7 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
     """
     use_rocksdb_state(spark)
     out = out_dir.rstrip("/")
-    intervals = write_parquet(resolve_rules(usable_rules(parse_rules(rules))), f"{out}/rules")
+    intervals = resolved_rules(rules)
     stream = (with_line_fields(_access_stream(spark, source, max_files_per_trigger),
                                "req_id", "event_ts", "ip_num")
               .where(F.col("event_ts").isNotNull() & F.col("ip_num").isNotNull())

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.dedup import first_per_key
-from quarry.operators.ranges import range_join
+from quarry.operators.ranges import aligned_blocks, range_join, range_lookup
 from quarry.operators.ranking import global_row_number, top_k, top_n_per_group
-from quarry.plans.rules import overlapping_rules
+from quarry.operators.sweep import running_totals, with_next
+from quarry.plans.rules import overlapping_rules, resolve_rules
 
 
 def plan_text(df) -> str:
@@ -91,3 +92,61 @@ def test_first_per_key_picks_earliest_then_smallest(spark):
                                "k long, t long, v string")
     out = first_per_key(df, ["k"], ["t", F.col("v").isNull(), "v"], ["t", "v"], count_as="n")
     assert sorted(tuple(r) for r in out.collect()) == [(1, 5, "a", 3), (2, 1, "z", 2)]
+
+
+def test_ranges_are_cut_into_few_disjoint_blocks(spark):
+    rnd = random.Random(4)
+    ranges = [(0, 2**32 - 1), (0, 2**33 - 1), (5, 5), (0, 2**16 - 1), (1, 2**24), (2**24 - 1, 3 * 2**24), (2**31, 2**32 - 1)]
+    for _ in range(60):
+        lo = rnd.randrange(2**34)
+        ranges.append((lo, lo + rnd.randrange(2 ** rnd.randrange(1, 34))))
+    blocks = {}
+    for lo, hi, bits, block in aligned_blocks(spark.createDataFrame(ranges, "lo long, hi long")).collect():
+        blocks.setdefault((lo, hi), []).append((block << bits, (block + 1) << bits))
+    assert set(blocks) == set(ranges) and len(blocks[0, 2**32 - 1]) == 1
+    for (lo, hi), found in blocks.items():
+        found.sort()
+        assert all(a[1] == b[0] for a, b in zip(found, found[1:]))
+        assert found[0][0] <= lo < found[0][0] + 2**16 or found[0][0] == lo
+        assert found[0][0] > lo - 2**16 and hi <= found[-1][1] - 1 < hi + 2**16
+        assert len(found) <= 2 * 255 * 3
+
+
+def test_points_are_looked_up_in_intervals_of_all_widths(spark):
+    intervals = [(10, 20, "a"), (21, 2**25, "b"), (2**31, 2**32 - 1, "c"), (2**32 + 5, 2**40, "d")]
+    points = [None, 0, 10, 20, 21, 70_000, 2**25, 2**25 + 1, 2**31, 2**32 - 1, 2**32, 2**39, 2**40, 2**40 + 1, 20]
+    table = spark.createDataFrame(list(enumerate(points)), "id long, n long")
+    for most in (None, 10**6):
+        got = range_lookup(table, "n", spark.createDataFrame(intervals, "lo long, hi long, name string"), max_broadcast_rows=most)
+        assert got.columns == ["id", "n", "name"]
+        want = [(i, n, next((name for lo, hi, name in intervals if n is not None and lo <= n <= hi), None)) for i, n in enumerate(points)]
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_running_totals_and_next_positions(spark):
+    rnd = random.Random(5)
+    steps = {(rnd.choice("ab"), rnd.randrange(2**20)): rnd.randrange(-9, 9) for _ in range(500)}
+    table = spark.createDataFrame([(*key, value) for key, value in steps.items()], "g string, at long, v long")
+    for row in running_totals(table, "at", ["v"], ["g"]).collect():
+        assert row.v_total == sum(v for (g, at), v in steps.items() if g == row.g and at <= row.at)
+    places = sorted({at for _, at in steps})
+    got = dict(with_next(spark.createDataFrame([(at,) for at in places], "at long"), "at", "next").collect())
+    assert got == dict(zip(places, [*places[1:], None]))
+
+
+def test_deeply_nested_rules_resolve_in_one_sweep(spark):
+    """20,000 rules around one another within 2**16 addresses, and one over all."""
+    rules = [(i, 65_535 - i, f"p{i % 7}") for i in range(20_000)] + [(0, 2**32 - 1, "p0")]
+    got = sorted(map(tuple, resolve_rules(spark.createDataFrame(rules, "lo long, hi long, province string")).collect()))
+    # Rule 0 names the same province as the one over all, so only from 1 on do several provinces meet.
+    assert got == [(0, 0, "matched", "p0"), (1, 65_534, "ambiguous", None), (65_535, 2**32 - 1, "matched", "p0")]
+
+
+def test_resolved_rules_equal_brute_force(spark):
+    rnd = random.Random(6)
+    rules = [(lo, lo + rnd.randrange(40), rnd.choice(["x", "y", "z"])) for lo in (rnd.randrange(400) for _ in range(60))]
+    found = resolve_rules(spark.createDataFrame(rules, "lo long, hi long, province string")).collect()
+    seen = {n: (r.status, r.province) for r in found for n in range(r.lo, r.hi + 1)}
+    for n in range(450):
+        names = {province for lo, hi, province in rules if lo <= n <= hi}
+        assert seen.get(n) == (None if not names else ("matched", *names) if len(names) == 1 else ("ambiguous", None)), n

@@ -29,7 +29,7 @@ def test_sql_range_join_has_an_equi_key(spark, sf001):
 
 def test_sql_lookup_function_plans_as_joins(spark, sf001):
     access_sql.register_request_views(spark, sf001)
-    access_sql.register_lookup_functions(spark)
+    access_sql.register_lookup_functions(spark, sf001)
     plan = plan_text(spark.sql(access_sql.PROVINCE_COUNTS_BY_LOOKUP))
     assert "NestedLoop" not in plan and "Python" not in plan
     assert plan.count("HashJoin") + plan.count("SortMergeJoin") == 1
