@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.access import locate, with_line_fields
@@ -14,6 +14,9 @@ from quarry.streaming.common import (add_to_totals, file_stream, first_arrivals,
 
 ACCESS_SCHEMA = "req_id BIGINT, ingest_ts TIMESTAMP, line STRING"
 
+#: Counts of hours that have not closed yet, and one row with the collector's clock.
+OPEN_HOURS = "hour TIMESTAMP, province STRING, cnt LONG, clock TIMESTAMP"
+
 #: Rows that each micro-batch dropped as too late.
 LATE = "batch LONG, dropped LONG"
 
@@ -110,6 +113,64 @@ def hourly_province_stream(spark: SparkSession, source: str, rules: DataFrame, o
     return spark.read.schema("hour TIMESTAMP, province STRING, cnt BIGINT").parquet(f"{out}/hourly")
 
 
+def closed_hours_stream(spark: SparkSession, source: str, rules: DataFrame, out_dir: str, lateness_hours: int = 36,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Matched requests per province and event hour (hour, province, cnt), each hour reported once.
+
+    The clock is the collector's: the latest ingest_ts seen.  An hour closes when the clock reaches its end
+    plus ``lateness_hours``.  Whether a request counts follows from its own first ingest_ts, so it does not
+    matter how the log is cut into batches.  Requests that arrive later go to the table ``late`` in
+    ``out_dir`` (see ``late_requests``); re-sent copies count nowhere.  Hours still open give no rows yet.
+
+    The log is read in the order of ingest_ts.  A request from a file that arrives out of order, after its
+    hour was reported, goes to ``late`` as well: no hour is reported twice.
+    """
+    use_rocksdb_state(spark)
+    out = out_dir.rstrip("/")
+    intervals = resolved_rules(rules)
+    stream = with_line_fields(_access_stream(spark, source, max_files_per_trigger), "req_id", "ingest_ts", "event_ts", "ip_num")
+    updates = first_arrivals(stream, ["req_id"], ["ingest_ts", "event_ts", "ip_num"], ["ingest_ts", "event_ts", "ip_num"],
+                             latest="ingest_ts")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_ts") / 3600) * 3600)
+
+    def closing(of: str) -> Column:
+        return F.timestamp_seconds(F.unix_seconds(of) + 3600 * (1 + lateness_hours))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Evaluated once: what follows reads the changes from a table that the next batch replaces.
+        batch.write.mode("overwrite").parquet(f"{out}/changes")
+        batch = spark.read.schema(batch.schema).parquet(f"{out}/changes")
+        # Two copies of the open hours take turns, so a retried batch starts from the same counts.
+        before = spark.createDataFrame([], OPEN_HOURS)
+        if batch_id:
+            before = spark.read.schema(OPEN_HOURS).parquet(f"{out}/open/copy={(batch_id - 1) % 2}")
+        past, seen = before.agg(F.max("clock")).first()[0], batch.agg(F.max("_latest")).first()[0]
+        clock = max((time for time in (past, seen) if time), default=None)
+        fresh = locate(new_keys(batch, ["req_id"], ["ingest_ts", "event_ts", "ip_num"]), intervals)
+        counted = fresh.where("status = 'matched' AND event_ts IS NOT NULL").withColumn("hour", hour)
+        on_time = (F.col("ingest_ts") < closing("hour")) & F.coalesce(closing("hour") > F.lit(past), F.lit(True))
+        write_batch_output(counted.where(~on_time).select("req_id", F.col("ingest_ts").alias("first_ingest_ts"), "hour", "province"),
+                           f"{out}/late", batch_id)
+        counts = (before.where("hour IS NOT NULL").select("hour", "province", "cnt")
+                  .unionByName(counted.where(on_time).groupBy("hour", "province").agg(F.count("*").alias("cnt")))
+                  .groupBy("hour", "province").agg(F.sum("cnt").alias("cnt"))).persist()
+        over = F.coalesce(closing("hour") <= F.lit(clock), F.lit(False))
+        write_batch_output(counts.where(over), f"{out}/closed", batch_id)
+        mark = spark.createDataFrame([(None, None, None, clock)], OPEN_HOURS)
+        (counts.where(~over).withColumn("clock", F.lit(None).cast("timestamp")).unionByName(mark)
+         .write.mode("overwrite").parquet(f"{out}/open/copy={batch_id % 2}"))
+        counts.unpersist()
+
+    run_until_caught_up(updates, handle, f"{out}/checkpoint")
+    return spark.read.schema("hour TIMESTAMP, province STRING, cnt BIGINT").parquet(f"{out}/closed").select("hour", "province", "cnt")
+
+
+def late_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Requests that ``closed_hours_stream`` did not count because their hour had closed."""
+    late = spark.read.schema("req_id LONG, first_ingest_ts TIMESTAMP, hour TIMESTAMP, province STRING").parquet(f"{out_dir.rstrip('/')}/late")
+    return late.drop("batch")
+
+
 # ---- table jobs -------------------------------------------------------------------------
 
 def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -119,19 +180,24 @@ def _stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
 def stream_access_log_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The access log streamed into a clean one-row-per-request table."""
     return dedup_access_stream(spark, table_path(tables_dir, "access_log"),
-                               _stream_dir(spark, "access_dedup", tables_dir), 1)
+                               _stream_dir(spark, "access_dedup", tables_dir))
 
 
 def stream_requests_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests per province kept up to date from the streamed access log."""
     return province_counts_stream(spark, table_path(tables_dir, "access_log"),
                                   read_table(spark, tables_dir, "ip_rules"),
-                                  _stream_dir(spark, "province_counts", tables_dir), 1)
+                                  _stream_dir(spark, "province_counts", tables_dir))
 
 
 def stream_hourly_requests_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed event hours of matched requests per province from the streamed log."""
     return hourly_province_stream(spark, table_path(tables_dir, "access_log"),
                                   read_table(spark, tables_dir, "ip_rules"),
-                                  _stream_dir(spark, "hourly_province", tables_dir),
-                                  max_files_per_trigger=1)
+                                  _stream_dir(spark, "hourly_province", tables_dir))
+
+
+def access_hourly_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per province and event hour, each hour reported once, 36 hours after its end."""
+    return closed_hours_stream(spark, table_path(tables_dir, "access_log"), read_table(spark, tables_dir, "ip_rules"),
+                               _stream_dir(spark, "closed_hours", tables_dir))

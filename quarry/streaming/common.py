@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
+#: Input of one micro-batch.
+BATCH_BYTES = 64 << 30
+#: Runs of changes that are merged into one.
+MERGED_RUNS = 8
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, checkpointed
     incrementally) unless the session already names a provider."""
@@ -24,9 +31,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """A Parquet folder (or single file, or glob) read as a stream with a declared schema.
 
+    A micro-batch takes files up to ``max_bytes_per_trigger`` together, so many small files make
+    few batches, or ``max_files_per_trigger`` files if that is given.
+
     The path is used as a glob so that a table stored as one file streams too; files
     that later appear under a folder are picked up as new data.
     """
@@ -36,6 +46,8 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 
@@ -60,9 +72,11 @@ def progress_dir(spark: SparkSession, name: str, source: str) -> str:
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   values: Sequence[str]) -> DataFrame:
+                   values: Sequence[str], latest: str | None = None) -> DataFrame:
     """Per key: the smallest (order..., values...) seen so far and the batch marks.
 
+    With ``latest``, also the greatest value of that column, as ``_latest``.
+
     ``current_timestamp()`` is fixed for a whole micro-batch, so ``_first_batch`` equals
     ``_last_batch`` exactly for the keys first seen in the current micro-batch.
     """
@@ -72,7 +86,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[Colum
             .groupBy(*keys)
             .agg(F.min(F.struct(*fields)).alias("_first"),
                  F.min("_batch").alias("_first_batch"),
-                 F.max("_batch").alias("_last_batch")))
+                 F.max("_batch").alias("_last_batch"), *([F.max(latest).alias("_latest")] if latest else [])))
 
 
 def new_keys(updates: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -95,24 +109,43 @@ def run_until_caught_up(updates: DataFrame, handle: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-def add_to_totals(counts: DataFrame, folder: str, batch_id: int, value: str = "cnt") -> DataFrame:
-    """Add one micro-batch's ``counts`` to the result table in ``folder``; returns the new totals.
+def live_runs(batches: int) -> list[tuple[int, int]]:
+    """(last batch, number of batches) of each run of changes that is in force after so many batches.
+
+    Every eighth batch merges the runs before it, every 64th merges those of eight batches, and so on.
+    """
+    runs = []
+    while batches > 0:
+        size = 1
+        while batches % (size * MERGED_RUNS) == 0:
+            size *= MERGED_RUNS
+        runs.append((batches - 1, size))
+        batches -= size
+    return runs
+
+
+def _summed(spark: SparkSession, folder: str, schema: StructType | str, runs: list[int], value: str,
+            more: DataFrame | None = None) -> DataFrame:
+    parts = [spark.read.schema(schema).parquet(f"{folder}/run={run}") for run in runs] + ([more] if more else [])
+    every = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    return every.groupBy(*[c for c in every.columns if c != value]).agg(F.sum(value).cast("long").alias(value))
+
 
-    Two copies of the table take turns: a batch reads the one that the batch before wrote and
-    replaces the other.  A retried batch thus starts from the same totals and counts once, and
-    the cost of a batch does not grow with the number of batches.
+def add_to_totals(counts: DataFrame, folder: str, batch_id: int, value: str = "cnt") -> None:
+    """Add one micro-batch's ``counts`` to the result table in ``folder``.
+
+    A batch stores its changes only.  Now and then it merges the runs of changes before it, in such a way
+    that a row is written again once for each eightfold of batches: the cost of a batch follows its own
+    size and not that of the table.  A retried batch writes the same run again and counts once.
     """
-    spark, group = counts.sparkSession, [c for c in counts.columns if c != value]
-    if batch_id > 0:
-        counts = counts.unionByName(spark.read.schema(counts.schema).parquet(f"{folder}/copy={(batch_id - 1) % 2}"))
-    path = f"{folder}/copy={batch_id % 2}"
-    totals = counts.groupBy(*group).agg(F.sum(value).cast("long").alias(value))
-    totals.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(counts.schema).parquet(path)
-
-
-def latest_totals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The result table that ``add_to_totals`` wrote last."""
-    copies = spark.read.schema(f"{schema}, _batch INT").parquet(folder)
-    newest = copies.agg(F.max("_batch")).first()[0]
-    return copies.where(F.col("_batch") == newest).drop("_batch", "copy")
+    last, size = live_runs(batch_id + 1)[0]
+    older = [run for run, _ in live_runs(batch_id) if run > last - size]
+    _summed(counts.sparkSession, folder, counts.schema, older, value, counts).write.mode("overwrite").parquet(f"{folder}/run={last}")
+
+
+def latest_totals(spark: SparkSession, folder: str, schema: str, value: str = "cnt") -> DataFrame:
+    """The result table that the batches so far add up to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/run=*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    newest = max((int(found.getPath().getParent().getName().split("=")[1]) for found in done), default=-1)
+    return _summed(spark, folder, schema, [run for run, _ in live_runs(newest + 1)], value)

@@ -35,4 +35,4 @@ def word_count_stream(spark: SparkSession, source: str, out_dir: str,
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept up to date from the streamed corpus lines."""
     out = progress_dir(spark, "word_counts", table_path(tables_dir, "corpus_lines"))
-    return word_count_stream(spark, table_path(tables_dir, "corpus_lines"), out, 1)
+    return word_count_stream(spark, table_path(tables_dir, "corpus_lines"), out)

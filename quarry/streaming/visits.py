@@ -30,10 +30,9 @@ def pair_counts_stream(spark: SparkSession, source: str, out_dir: str,
              .dropDuplicates(["visit_id"]).where("ok"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = add_to_totals(batch.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt")),
-                               f"{out}/totals", batch_id)
+        add_to_totals(batch.groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnt")), f"{out}/totals", batch_id)
         if top_n:
-            (rank_teachers(counts, top_n).select("subject", "teacher", "cnt", "rank")
+            (rank_teachers(latest_totals(spark, f"{out}/totals", PAIR_SCHEMA), top_n).select("subject", "teacher", "cnt", "rank")
              .write.mode("overwrite").parquet(f"{out}/ranking"))
 
     run_until_caught_up(fresh, handle, f"{out}/checkpoint")
@@ -43,12 +42,12 @@ def pair_counts_stream(spark: SparkSession, source: str, out_dir: str,
 def stream_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair counts kept up to date from the streamed visit log."""
     out = progress_dir(spark, "pair_counts", table_path(tables_dir, "visit_log"))
-    return pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out, 1)
+    return pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out)
 
 
 def stream_top3_teachers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top three teachers per subject, replaced after every micro-batch."""
     out = progress_dir(spark, "top3_teachers", table_path(tables_dir, "visit_log"))
-    pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out, 1, top_n=3)
+    pair_counts_stream(spark, table_path(tables_dir, "visit_log"), out, top_n=3)
     return spark.read.schema("subject STRING, teacher STRING, cnt BIGINT, rank INT").parquet(
         f"{out}/ranking")

@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from quarry.plans import access, corpus, visits
-from quarry.streaming.access import dedup_access_stream, hourly_province_stream, late_rows, province_counts_stream
+from quarry.streaming.access import (closed_hours_stream, dedup_access_stream, hourly_province_stream, late_requests,
+                                     late_rows, province_counts_stream)
+from quarry.streaming.common import add_to_totals, latest_totals, live_runs
 from quarry.streaming.corpus import word_count_stream
 from quarry.streaming.visits import pair_counts_stream
 from tests.conftest import rows_of
@@ -129,3 +131,68 @@ def test_word_count_stream_counts_reloaded_lines_once(spark, scratch, sf0001):
     got = word_count_stream(spark, src, str(scratch / "s_corpus_out"), 1)
     want = corpus.count_words(corpus.tokenize_lines(corpus.unique_lines(lines)))
     assert rows_of(got) == rows_of(want)
+
+
+def closed_hours_by_hand(rows: list[tuple]) -> tuple[list[tuple], set[int]]:
+    """Counts of closed hours and ids of late requests, for addresses in 1.0.0.0/24 (North)."""
+    first: dict[int, tuple] = {}
+    for req, ingest, line in rows:
+        first[req] = min(first.get(req, (ingest, line)), (ingest, line))
+    clock, counts, late = max(ingest for _, ingest, _ in rows), {}, set()
+    for req, (ingest, line) in first.items():
+        if "1.0.0.200" in line:
+            hour = dt.datetime.strptime(line[:10], "%Y%m%d%H")
+            closes = hour + dt.timedelta(hours=37)
+            if ingest >= closes:
+                late.add(req)
+            elif closes <= clock:
+                counts[hour] = counts.get(hour, 0) + 1
+    return sorted((hour.isoformat(), "North", cnt) for hour, cnt in counts.items()), late
+
+
+def test_closed_hours_do_not_depend_on_batches_or_restarts(spark, scratch):
+    rules = spark.createDataFrame(RULES, "rule_id long, line string")
+    hours = dt.timedelta(hours=1)
+    rows = []
+    for i in range(120):  # in order of arrival; every seventh request comes up to 50 hours after its event
+        ingest = T0 + i * hours
+        event = -(i * 7 % 50) * 60 if i % 7 == 0 else 0
+        rows.append((i, ingest, access_line("bad" if i % 11 == 5 else "1.0.0.200", i * 60 + event)))
+        if i % 5 == 0 and i > 40:
+            rows.append((i - 40, ingest, next(line for req, _, line in rows if req == i - 40)))
+    # Exactly at the closing time of hour 10:00 is too late, a second before is not.
+    closes = T0 + 37 * hours
+    rows += [(500, closes, access_line("1.0.0.200", 5)), (501, closes - dt.timedelta(seconds=1), access_line("1.0.0.200", 5))]
+    rows.sort(key=lambda row: row[1])
+    want, late = closed_hours_by_hand(rows)
+    assert want and late and want[0] == ("2026-03-02T10:00:00", "North", 2)
+    for name, cuts in {"one": [0], "three": [0, 30, 77], "many": [0, 10, 38, 39, 60, 100]}.items():
+        src, out = str(scratch / f"closed_{name}"), str(scratch / f"closed_{name}_out")
+        batches = [rows[a:b] for a, b in zip(cuts, [*cuts[1:], len(rows)])]
+        for i, batch in enumerate(batches):  # the stream stops and starts again after each file
+            spark.createDataFrame(batch, ACCESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{src}/part={i:03d}")
+            got = closed_hours_stream(spark, src, rules, out)
+        assert rows_of(got) == want, name
+        assert {row.req_id for row in late_requests(spark, out).collect()} == late
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    src, out = str(scratch / "small_visits"), str(scratch / "small_visits_out")
+    url = "http://java.learnhub.test/ann"
+    write_files(spark, src, [[(i, T0, url)] for i in range(12)], VISIT_SCHEMA)
+    assert rows_of(pair_counts_stream(spark, src, out)) == [("java", "ann", 12)]
+    assert len(list((scratch / "small_visits_out" / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+
+
+def test_changes_are_merged_now_and_then(spark, scratch):
+    folder = str(scratch / "merged_runs")
+    for batch in range(20):
+        counts = spark.createDataFrame([("all", 1), (f"w{batch}", 1)] if batch != 19 else [], "word string, cnt long")
+        for _ in range(2 if batch in (7, 12) else 1):  # a retried batch counts once
+            add_to_totals(counts, folder, batch)
+    assert live_runs(20) == [(19, 1), (18, 1), (17, 1), (16, 1), (15, 8), (7, 8)]
+    assert live_runs(64) == [(63, 64)]
+    assert rows_of(latest_totals(spark, folder, "word string, cnt long")) == sorted([("all", 19), *((f"w{i}", 1) for i in range(19))], key=repr)
+    assert latest_totals(spark, f"{folder}-none", "word string, cnt long").count() == 0
+    # The merge after eight batches is the only one that holds their words.
+    assert spark.read.parquet(f"{folder}/run=12").count() == 2 and spark.read.parquet(f"{folder}/run=15").count() == 9
