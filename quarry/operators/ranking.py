@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def _orders(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -58,13 +60,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], out_col: str
 
     Rows are range-partitioned on the order, numbered inside each range partition, and
     shifted by the row counts of the preceding partitions (one small row per partition).
-    ``order`` must be a total order for the numbering to be deterministic.
+    ``order`` must be a total order for the numbering to be deterministic.  The partitioned rows are
+    checkpointed, as all steps must see the same partitions.
     """
+    checkpoint_root(df.sparkSession)
     ordered = _orders(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *ordered)
                 .withColumn("_pid", F.spark_partition_id())
-                .persist())
+                .checkpoint())
     local = ranged.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*ordered)))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

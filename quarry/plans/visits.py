@@ -139,12 +139,13 @@ def visit_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_counts_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject totals and each subject's top teacher from one computation of the counts.
 
-    The counts are kept in memory for both outputs and checkpointed to the shared
-    checkpoint folder, so a lost executor or a later output restarts from stored counts
-    instead of re-reading the log.
+    The counts are kept in memory while they are written to the shared checkpoint folder, and released
+    then: both outputs, and a lost executor, start from the stored counts and not from the log.
     """
     checkpoint_root(spark)  # fails clearly when no shared checkpoint folder is configured
-    counts = count_pairs(_visit_log(spark, tables_dir)).checkpoint(eager=True).persist()
+    kept = count_pairs(_visit_log(spark, tables_dir)).persist()
+    counts = kept.checkpoint()
+    kept.unpersist()
     totals = counts.groupBy("subject").agg(F.sum("cnt").alias("total"))
     best = rank_teachers(counts, 1).select("subject", "teacher", "cnt")
     return totals.join(best, "subject").select("subject", "total", "teacher", "cnt")

@@ -32,8 +32,13 @@ def write_partitioned(df: DataFrame, column: str, path: str) -> DataFrame:
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """One text line per row from a string column; replaces earlier output."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    """One text line per row from a string column; replaces earlier output.
+
+    A line feed inside a text is written as ESC n, and ESC as ESC e, so that ``read_text_lines`` gets
+    every text back as it was.  Texts without these characters are written as they are.
+    """
+    text = F.replace(F.replace(F.col(column), F.lit("\x1b"), F.lit("\x1be")), F.lit("\n"), F.lit("\x1bn"))
+    df.select(text.alias("value")).write.mode("overwrite").text(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -42,15 +47,15 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def write_by_key(df: DataFrame, key: str, path: str) -> None:
-    """One folder per distinct ``key`` value (``<key>_folder=value``), one file in each.
+    """One folder per distinct ``key`` value (``<key>_folder=value``).
 
-    Rows are hash-partitioned by the key first, so each key's rows are written by one
-    task.  ``key`` itself stays a column of the files, so it reads back with its own type.
+    Rows are gathered by key first, so a key has one file; a key whose rows are measured to be more than
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is written by several tasks.  ``key`` itself stays a column of the files, so it reads back with its own type.
     The folder of an empty text is ``-``, and texts of dashes alone get one more.
     """
     name = F.col(key).cast("string")
     folder = F.when(name.rlike("^-*$"), F.concat(F.lit("-"), name)).otherwise(name)
-    (df.withColumn(f"{key}_folder", folder).repartition(key)
+    (df.withColumn(f"{key}_folder", folder).hint("rebalance", F.col(key))
      .write.mode("overwrite").partitionBy(f"{key}_folder").parquet(path))
 
 

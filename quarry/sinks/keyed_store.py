@@ -5,12 +5,18 @@ the key into ``shards`` partitions, and partition k writes shard k through one
 connection, in batches, with upserts -- so a retried task or a rerun replaces values
 instead of adding to them, and no two tasks ever write the same file.  Reading back is
 parallel too: one task per shard.
+
+``replace_counts`` exchanges the whole content: it fills the copy of the store that is not in use, and a pointer
+is switched when all shards are complete.  Readers find the old content until then and the new one
+afterwards, and a run that fails changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import sqlite3
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +89,50 @@ def read_counts(spark: SparkSession, folder: str, shards: int, key: str = "key",
                     conn.close()
 
     return spark.range(0, shards, 1, shards).mapInPandas(read, schema)
+
+
+POINTER = "current.json"
+
+
+def _current(local_folder: str) -> dict:
+    try:
+        with open(os.path.join(local_folder, POINTER), encoding="utf-8") as pointer:
+            return json.load(pointer)
+    except FileNotFoundError:
+        return {}
+
+
+def replace_counts(df: DataFrame, key: str, value: str, folder: str, shards: int, batch_size: int = 5000) -> None:
+    """Make the (key, value) rows of ``df`` the whole content of the store at ``folder``.
+
+    One run at a time may replace a store.  Two copies take turns, so old content does not pile up.
+    """
+    local_folder = _local_folder(folder)
+    copy = "b" if _current(local_folder).get("copy") == "a" else "a"
+    target = os.path.join(local_folder, copy)
+
+    def open_writer(partition_id: int) -> sqlite3.Connection:
+        conn = _open(target, partition_id)
+        conn.isolation_level = None
+        # The shard is exchanged in one transaction: a second attempt at it waits, then does it all again.
+        conn.execute("BEGIN IMMEDIATE")
+        conn.execute("DELETE FROM kv")
+        return conn
+
+    write_each_partition(df.select(F.col(key), F.col(value)).repartition(shards, F.col(key)), open_writer,
+                         lambda conn, rows: conn.executemany(UPSERT, rows), lambda conn: conn.close(), batch_size,
+                         finish_writer=lambda conn: conn.execute("COMMIT"))
+    os.makedirs(local_folder, exist_ok=True)
+    draft = os.path.join(local_folder, f"{POINTER}-{uuid.uuid4().hex}")
+    with open(draft, "w", encoding="utf-8") as pointer:
+        json.dump({"copy": copy, "shards": shards}, pointer)
+    os.replace(draft, os.path.join(local_folder, POINTER))
+
+
+def current_counts(spark: SparkSession, folder: str, key: str = "key", value: str = "value") -> DataFrame:
+    """The content that the last complete ``replace_counts`` gave the store."""
+    local_folder = _local_folder(folder)
+    current = _current(local_folder)
+    if not current:
+        raise FileNotFoundError(f"no complete store at {folder}")
+    return read_counts(spark, os.path.join(local_folder, current["copy"]), current["shards"], key, value)

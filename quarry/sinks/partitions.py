@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,13 @@ ship_library_code()
 
 def write_each_partition(df: DataFrame, open_writer: Callable[[int], Any],
                          write_batch: Callable[[Any, list[tuple]], None],
-                         close_writer: Callable[[Any], None], batch_size: int = 1000) -> None:
+                         close_writer: Callable[[Any], None], batch_size: int = 1000,
+                         finish_writer: Callable[[Any], None] | None = None) -> None:
     """Send all rows of ``df`` to an external store, one connection per partition.
 
     ``open_writer(partition_id)`` is called once per partition, ``write_batch`` with up to
-    ``batch_size`` rows at a time, ``close_writer`` once at the end (also on failure).
+    ``batch_size`` rows at a time, ``finish_writer`` after the last row, and ``close_writer`` once
+    at the end (also on failure).
     Writers must be idempotent (upserts): a retried task sends its rows again.
     """
     def run(rows: Iterable) -> None:
@@ -35,19 +37,9 @@ def write_each_partition(df: DataFrame, open_writer: Callable[[int], Any],
                     batch = []
             if batch:
                 write_batch(writer, batch)
+            if finish_writer:
+                finish_writer(writer)
         finally:
             close_writer(writer)
 
     df.foreachPartition(run)
-
-
-def chunks(rows: Iterator, size: int) -> Iterator[list]:
-    """Group an iterator into lists of at most ``size``."""
-    batch: list = []
-    for row in rows:
-        batch.append(row)
-        if len(batch) >= size:
-            yield batch
-            batch = []
-    if batch:
-        yield batch

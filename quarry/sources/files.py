@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 LINE_SCHEMA = StructType([StructField("value", StringType(), True)])
@@ -15,9 +16,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is declared, not inferred; unlike the CSV reader, quotes and separators
     inside lines are left alone.  Lines are split on '\\n' only, so a '\\r' or spaces at
-    the end of a line are kept.
+    the end of a line are kept.  ESC n stands for a line feed inside a text and ESC e for ESC, as
+    ``write_text_lines`` writes them.
     """
-    return (spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(path))
+    lines = spark.read.schema(LINE_SCHEMA).option("lineSep", "\n").text(path)
+    text = F.replace(F.replace("value", F.lit("\x1bn"), F.lit("\n")), F.lit("\x1be"), F.lit("\x1b"))
+    return lines.select(text.alias("value"))
 
 
 def read_parquet_view(spark: SparkSession, path: str, view: str) -> DataFrame:

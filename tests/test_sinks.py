@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from quarry.plans.storage import jdbc_roundtrip
 from quarry.sinks.files import save_catalog_table, write_by_key, write_json_lines, write_text_lines
-from quarry.sinks.keyed_store import read_counts, upsert_counts
+from quarry.sinks.keyed_store import current_counts, read_counts, replace_counts, upsert_counts
 from quarry.sources.files import read_parquet_view, read_text_lines
-from quarry.sources.jdbc import derby_memory_url
+from quarry.sources.jdbc import derby_memory_url, read_jdbc_evenly, write_jdbc
 
 
 def test_text_lines_round_trip_keeps_spaces_tabs_and_empty_lines(spark, scratch):
-    lines = ["  lead", "trail  ", "a\tb", "", "x\r", "Zoë ünïcode", "(word,3)"]
+    lines = ["  lead", "trail  ", "a\tb", "", "x\r", "Zoë ünïcode", "(word,3)",
+             "two\nlines", "\n", "\x1bn", "\x1b\n\x1be", "back\\nslash"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     out = str(scratch / "text_rt")
     write_text_lines(df, "line", out)
@@ -98,3 +99,52 @@ def test_parquet_view_replaces_same_name(spark, scratch):
     read_parquet_view(spark, path, "quarry_view")
     df = read_parquet_view(spark, path, "quarry_view")
     assert [tuple(r) for r in df.collect()] == [(1, None)]
+
+
+def test_a_replaced_store_has_the_new_content_only(spark, scratch):
+    folder = str(scratch / "versions")
+    with pytest.raises(FileNotFoundError):
+        current_counts(spark, folder)
+    contents = [[("a", 1), ("b", 2)], [("b", 3), ("c", 4)], [], [("d", 5)]]
+    for shards, content in zip((4, 2, 3, 4), contents):
+        replace_counts(spark.createDataFrame(content, "k string, v long"), "k", "v", folder, shards)
+        assert sorted(map(tuple, current_counts(spark, folder, "k", "v").collect())) == content
+    assert sorted(os.listdir(folder)) == ["a", "b", "current.json"]
+
+
+def test_a_failed_run_leaves_the_store_as_it_was(spark, scratch):
+    folder = str(scratch / "failing")
+    replace_counts(spark.createDataFrame([("a", 1)], "k string, v long"), "k", "v", folder, 2)
+    broken = spark.createDataFrame([("b", "2"), ("c", "x")], "k string, v string").withColumn("v", F.col("v").cast("long"))
+    with pytest.raises(Exception):
+        replace_counts(broken, "k", "v", folder, 2)
+    assert [tuple(row) for row in current_counts(spark, folder, "k", "v").collect()] == [("a", 1)]
+
+
+def test_uneven_column_is_read_in_even_parts(spark):
+    """90 % of the rows lie in 1 % of the column's range."""
+    rows = spark.range(10_000).select(F.when(F.col("id") < 9000, F.col("id")).otherwise(F.col("id") * 1000 - 8_000_000).alias("n"))
+    rows = rows.union(spark.createDataFrame([(None,)] * 5, "n long"))
+    url = derby_memory_url("quarry_test")
+    write_jdbc(rows, url, "uneven")
+    back = read_jdbc_evenly(spark, url, "uneven", "n", 8)
+    sizes = [row["count"] for row in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_005 and len(sizes) == 9 and max(sizes) < 2 * 10_005 / 8
+    assert sorted(row.n for row in back.where("n IS NOT NULL").collect()) == sorted(row.n for row in rows.where("n IS NOT NULL").collect())
+    assert read_jdbc_evenly(spark, url, '(SELECT * FROM uneven WHERE "n" < 0) t', "n", 8).count() == 0
+    assert read_jdbc_evenly(spark, url, "uneven", "n", 1).count() == 10_005
+
+
+def test_a_large_key_is_written_by_several_tasks(spark, scratch):
+    out = str(scratch / "large_key")
+    df = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, "big").otherwise((F.col("id") % 40).cast("string")).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "300k")
+    try:
+        write_by_key(df.repartition(8), "k", out)
+    finally:
+        spark.conf.set(size, before)
+    files = {name: len([f for f in os.listdir(f"{out}/{name}") if f.endswith(".parquet")]) for name in os.listdir(out) if name.startswith("k_")}
+    assert files["k_folder=big"] > 2 and files["k_folder=1"] == 1
+    assert spark.read.parquet(out).count() == 60_000
