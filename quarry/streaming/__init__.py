@@ -8,7 +8,7 @@ Every stream follows one pattern:
 3. in ``foreachBatch``, take the keys first seen in this micro-batch, write them (and the
    counts they add) under a folder named after the batch id, replacing that folder -- so a
    batch re-run after a failure rewrites the same output instead of adding to it;
-4. rebuild the small result table from the per-batch outputs.
+4. result tables are the sum of these outputs, which are merged now and then.
 
 Progress lives in the checkpoint folder, so a stopped stream restarts where it left off
 without losing or double counting a key.
