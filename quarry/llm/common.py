@@ -21,6 +21,8 @@ SPACE = r"\x20\x09-\x0D"
 PIECE_BYTES = 4 << 20
 #: Most groups that are broadcast for being large.
 LARGE_GROUPS = 10_000
+#: Rows of a matrix that tasks add up in one piece.
+BLOCK = 1 << 10
 #: Words are byte runs between these bytes.
 SPACES = bytes([32, 9, 10, 11, 12, 13])
 #: For each byte, itself in lower case if it can be in a word of letters, else a space.
@@ -213,3 +215,31 @@ def block_row(block: int, data: bytes) -> pa.RecordBatch:
     """A row for ``merge_blocks``."""
     return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zstandard.compress(data, 1)], pa.binary())],
                                       names=["block", "data"])
+
+
+def matrix_blocks(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows for ``gathered``: what one task adds to the matrix, without blocks of zeros."""
+    for first in range(0, len(matrix), BLOCK):
+        part = matrix[first:first + BLOCK]
+        if part.any():
+            yield block_row(first // BLOCK, np.concatenate([part, np.zeros((BLOCK - len(part), *part.shape[1:]), part.dtype)]).tobytes())
+
+
+def gathered(parts: DataFrame, kind: type, rows: int, width: int) -> np.ndarray:
+    """The sum of blocks of a ``rows`` x ``width`` matrix that tasks have each filled in part."""
+    def add(one: bytes, two: bytes) -> bytes:
+        return (np.frombuffer(one, kind) + np.frombuffer(two, kind)).tobytes()
+
+    total = np.zeros((-(-rows // BLOCK), BLOCK * width), kind)
+    for number, data in merge_blocks(parts, add).toLocalIterator():
+        total[number] = np.frombuffer(zstandard.decompress(data), kind)
+    return total.reshape(-1, width)[:rows]
+
+
+def few_tasks(df: DataFrame, most: int | None = None) -> DataFrame:
+    """``df`` in one partition per core at most, for tasks that each return a whole matrix.
+
+    What they return then doesn't grow with the number of files or shuffle partitions.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(min(cores, most or cores), 1))

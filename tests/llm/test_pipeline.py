@@ -77,6 +77,14 @@ def test_toxicity_depends_on_the_text_alone():
     assert np.allclose(alone[::-1], model.scores(texts[::-1]), atol=1e-5)
 
 
+def test_long_texts_teach_toxicity_as_well(spark):
+    """All texts with the made-up bad word are very long."""
+    texts = [(i, prose(i, 5500 if i % 2 else 60) + (" zzbad" if i % 2 else ""), i % 2) for i in range(80)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(texts, "doc_id long, text string, toxic int"), languages.LanguageModel.fit([]))
+    bad, good = model.scores([b"abc zzbad def", b"abc def"])
+    assert bad > good and min(len(text) for _, text, toxic in texts if toxic) > 20_000
+
+
 def test_toxic_documents_are_found_and_others_left_alone(spark, sf001):
     tables = str(Path(sf001).parent / "sf0.1")  # smaller tables hold back too few toxic texts to measure
     labels = spark.read.parquet(f"{tables}/labels.parquet")
