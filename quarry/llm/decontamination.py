@@ -3,8 +3,8 @@
 Latent semantic retrieval: passages of documents are weighted by TF-IDF, a randomised singular
 value decomposition finds the directions in which they differ, and items and passages are
 compared there.  A short item can be a small part of a passage, so stretches that have enough
-of an item's rarest words are candidates as well, whatever stands around them.  Candidates are then checked word by word: the longest common subsequence must
-cover most of the item, and the item's last words, which hold its answer, must be there too.
+of an item's rarest words are candidates as well, whatever stands around them.  Candidates are
+then checked word by word: the longest common subsequence must cover most of the item, and the item's last words, which hold its answer, must be there too.
 """
 
 from __future__ import annotations
@@ -13,18 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import (LETTERS, block_row, fraction, map_texts, merge_blocks, pieces, stored, word_hashes)
+from quarry.llm.common import (LETTERS, few_tasks, fraction, gathered, map_texts, matrix_blocks, pieces, stored, word_hashes)
 from quarry.session import read_table
 
 #: For each byte, itself in lower case if it can be in a word or number, else a space.
 WORDS = bytes(c if 48 <= c < 58 else LETTERS[c] for c in range(256))
 #: Words are hashed into this many terms.
 TERMS = 1 << 16
-BLOCK = 1 << 10
 PASSAGE = 64
 STRIDE = 32
 #: Directions of the latent space, more that the randomised search keeps, and leading ones that
@@ -32,10 +30,14 @@ STRIDE = 32
 RANK = 128
 EXTRA = 16
 COMMON = 8
-#: Words of the documents, chosen by hash, that the space is fitted to; all passages are searched.
-SAMPLE_WORDS = 1 << 20
-#: Sampled passages that a term must occur in to count in the space, if no item has it.
+#: Words of the documents, chosen by hash, in which a first guess of the space is found; all passages then shape it.
+FIRST_WORDS = 1 << 20
+#: A term counts in the space if an item has it or this many passages, and one in so many, do.
 SHARING = 4
+RARE = 5000
+#: Terms that are multiplied as a dense matrix, and rows that are added up at once.
+FREQUENT = 512
+ROWS_AT_ONCE = 1024
 #: Cosine from which a passage is a candidate, the part of an item's length that its words must then
 #: make up in the passage, and the part of the item that it must share in order.
 NEAR = 0.35
@@ -69,22 +71,9 @@ def count_terms(docs: DataFrame) -> np.ndarray:
                 passage = np.cumsum(within % PASSAGE == 0)
                 pairs = np.sort(passage * TERMS + terms)
                 totals += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % TERMS, minlength=TERMS)
-        for number, part in enumerate(totals.reshape(-1, BLOCK)):
-            if part.any():
-                yield block_row(number, part.tobytes())
+        yield from matrix_blocks(totals)
 
-    return gathered(docs.select("text").mapInArrow(count, "block int, data binary"), np.int64, TERMS, 1).ravel()
-
-
-def gathered(parts: DataFrame, kind: type, rows: int, width: int) -> np.ndarray:
-    """The sum of blocks of a ``rows`` x ``width`` matrix that tasks have each filled in part."""
-    def add(one: bytes, two: bytes) -> bytes:
-        return (np.frombuffer(one, kind) + np.frombuffer(two, kind)).tobytes()
-
-    total = np.zeros((-(-rows // BLOCK), BLOCK * width), kind)
-    for number, data in merge_blocks(parts, add).toLocalIterator():
-        total[number] = np.frombuffer(zstandard.decompress(data), kind)
-    return total.reshape(-1, width)[:rows]
+    return gathered(few_tasks(docs.select("text")).mapInArrow(count, "block int, data binary"), np.int64, TERMS, 1).ravel()
 
 
 def weighted(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,74 +90,98 @@ def similarity(item: np.ndarray, stretch: np.ndarray, idf: np.ndarray) -> float:
     return min(float(a[left] @ b[right]), 1.0)
 
 
-def latent_space(passages: DataFrame, idf: np.ndarray, used: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
-    """Leading singular values of the TF-IDF matrix A of ``passages`` (terms binary), and its right singular vectors.
+def summed(terms: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the ``rows`` that ``terms`` name, for each run of terms that begins at one of ``starts``."""
+    edges = np.append(starts, len(terms))
+    sums = np.zeros((len(starts), rows.shape[1]), np.float32)
+    first = 0
+    while first < len(starts):  # few enough to stay in the processor's cache
+        last = max(int(np.searchsorted(edges, edges[first] + ROWS_AT_ONCE, "right")) - 1, first + 1)
+        sums[first:last] = np.add.reduceat(rows[terms[edges[first]:edges[last]]], edges[first:last] - edges[first])
+        first = last
+    return sums
 
-    A has a column for each of the terms ``used``.
 
-    Randomised: A'A is applied to random columns again and again, and what they then span is decomposed.  Each
-    task adds up the products for its passages, so the matrix itself is never gathered; what is has
-    ``TERMS`` rows at most and ``rank + EXTRA`` columns.
+def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'A times ``basis``, for the TF-IDF matrix A of ``passages`` (terms binary) with a column for each of the terms ``used``.
+
+    Each task adds up the products for its passages, so the matrix itself is never gathered.
     """
-    spark = passages.sparkSession
-    weight = np.append(idf[used], 0.0)
+    weight = idf[used].astype(np.float32)
     place = np.full(TERMS, len(used))
     place[used] = np.arange(len(used))
+    shared = passages.sparkSession.sparkContext.broadcast((basis, weight, place))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns, weight, place = shared.value
+        columns = columns * weight[:, None]
+        frequent = np.zeros(0, int)
+        total = np.zeros_like(columns)
+        for batch in batches:
+            rows = [row for row in batch.column(0).to_pylist() if row]
+            if not rows:
+                continue
+            terms, owner = place[np.frombuffer(b"".join(rows), np.uint16)], np.repeat(np.arange(len(rows)), [len(row) // 2 for row in rows])
+            terms, owner = terms[terms < len(columns)], owner[terms < len(columns)]
+            if not len(frequent):
+                frequent = np.argsort(-np.bincount(terms, minlength=len(columns)), kind="stable")[:FREQUENT]
+                rank = np.full(len(columns), -1)
+                rank[frequent] = np.arange(len(frequent))
+            norms = np.maximum(np.sqrt(np.bincount(owner, weight[terms] ** 2, len(rows))), 1e-9).astype(np.float32)[:, None]
+            # Frequent terms are multiplied as a dense matrix, the others one by one.
+            ranks = rank[terms]
+            often = ranks >= 0
+            dense = np.bincount(owner[often] * len(frequent) + ranks[often], minlength=len(rows) * len(frequent))
+            dense = dense.reshape(len(rows), -1).astype(np.float32)
+            products = dense @ columns[frequent]
+            terms, owner = terms[~often], owner[~often]
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            products[owner[starts]] += summed(terms, starts, columns)
+            products /= norms ** 2
+            total[frequent] += dense.T @ products
+            order = np.argsort(terms.astype(np.uint16), kind="stable")
+            terms, owner = terms[order], owner[order]
+            starts = np.flatnonzero(np.diff(terms, prepend=-1))
+            total[terms[starts]] += summed(owner, starts, products)
+        yield from matrix_blocks(total * weight[:, None])
+
+    product = gathered(few_tasks(passages.select("terms")).mapInArrow(multiply, "block int, data binary"), np.float32, *basis.shape)
+    shared.destroy()
+    return product
 
-    def times(basis: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((np.append(basis, np.zeros((1, basis.shape[1]), np.float32), axis=0), weight, place))
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            columns, weight, place = shared.value
-            total = np.zeros((columns.shape[1], -(-len(columns) // BLOCK) * BLOCK))
-            for batch in batches:
-                rows = [np.frombuffer(terms, np.uint16) for terms in batch.column(0).to_pylist()]
-                terms, owner = place[np.concatenate(rows)], np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-                weights = weight[terms]
-                weights = weights / np.maximum(np.sqrt(np.bincount(owner, weights ** 2, len(rows))), 1e-9)[owner]
-                for column, sums in zip(columns.T, total):
-                    products = np.bincount(owner, column[terms] * weights, len(rows))
-                    sums += np.bincount(terms, products[owner] * weights, len(sums))
-            for number, part in enumerate(total.T.astype(np.float32).reshape(-1, BLOCK * columns.shape[1])):
-                if part.any():
-                    yield block_row(number, part.tobytes())
-
-        product = gathered(passages.select("terms").mapInArrow(multiply, "block int, data binary"), np.float32, *basis.shape)
-        shared.destroy()
-        return product
 
+def latent_space(passages: DataFrame, idf: np.ndarray, used: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+    """Leading singular values of the TF-IDF matrix A of ``passages`` (terms binary), and its right singular vectors.
+
+    A has a column for each of the terms ``used``.  Randomised: A'A is applied to random columns again and
+    again, and what they then span is decomposed.
+    """
     basis = np.random.default_rng(0).standard_normal((len(used), min(rank + EXTRA, len(used))), np.float32)
     for _ in range(2):
-        basis = np.linalg.qr(times(basis))[0]
-    values, turn = np.linalg.eigh((basis.T @ times(basis)).astype(float))
+        basis = np.linalg.qr(multiplied(passages, idf, used, basis))[0]
+    values, turn = np.linalg.eigh((basis.T @ multiplied(passages, idf, used, basis)).astype(float))
     leading = [i for i in np.argsort(-values)[:rank] if values[i] > 1e-6]
     return np.sqrt(values[leading]), (basis @ turn[:, leading]).astype(np.float32)
 
 
-def sampled_passages(docs: DataFrame, items: DataFrame, share: float) -> DataFrame:
-    """terms of each different passage of the items and of a ``share`` of ``docs``; stored."""
+def refined(passages: DataFrame, idf: np.ndarray, used: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Right singular vectors of the matrix of all ``passages``, in one pass (Nyström), from ``axes`` that are a first guess."""
+    product = multiplied(passages, idf, used, axes).astype(float)
+    inner = axes.T @ product
+    root = np.linalg.cholesky((inner + inner.T) / 2 + 1e-5 * np.trace(inner) / len(inner) * np.eye(len(inner)))
+    return np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)[0].astype(np.float32)
+
+
+def cut_passages(docs: DataFrame) -> DataFrame:
+    """terms of every passage of ``docs``."""
     def cut(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
         terms, counts = term_ids(texts)
         ends = np.cumsum(counts)
-        return {"terms": [terms[start:min(start + PASSAGE, end)].astype(np.uint16).tobytes()
-                          for end, count in zip(ends, counts) for start in range(end - count, end, PASSAGE)]}
-
-    chosen = docs.select("text").where((fraction("text") < share) | (F.lit(share) >= 1))
-    return stored(map_texts(chosen.unionByName(items.select("text")), "terms binary", cut).distinct())
-
-
-def shared_terms(passages: DataFrame) -> np.ndarray:
-    """Which terms occur in ``SHARING`` or more of ``passages``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(TERMS, np.int64)
-        for batch in batches:
-            for terms in batch.column(0).to_pylist():
-                totals[np.frombuffer(terms, np.uint16)] += 1
-        for number, part in enumerate(totals.reshape(-1, BLOCK)):
-            if part.any():
-                yield block_row(number, part.tobytes())
+        data = terms.astype(np.uint16).tobytes()
+        return {"terms": [data[2 * start:2 * min(start + PASSAGE, end)]
+                          for end, count in zip(ends.tolist(), counts.tolist()) for start in range(end - count, end, PASSAGE)]}
 
-    return gathered(passages.select("terms").mapInArrow(count, "block int, data binary"), np.int64, TERMS, 1).ravel() >= SHARING
+    return map_texts(docs.select("text"), "terms binary", cut)
 
 
 def projected(terms: np.ndarray, counts: np.ndarray, place: np.ndarray, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,17 +190,14 @@ def projected(terms: np.ndarray, counts: np.ndarray, place: np.ndarray, scaled:
     Passages are ``PASSAGE`` words long and start every ``STRIDE`` words, half of that.
     """
     within = np.arange(len(terms)) - np.repeat(np.cumsum(counts) - counts, counts)
-    edges = np.append(np.flatnonzero(within % STRIDE == 0), len(terms))
-    halves = np.zeros((len(edges) - 1, scaled.shape[1]), np.float32)
-    for first in range(0, len(halves), 256):  # few enough to stay in the processor's cache
-        last = min(first + 256, len(halves))
-        halves[first:last] = np.add.reduceat(scaled[place[terms[edges[first]:edges[last]]]], edges[first:last] - edges[first])
-    owner = np.repeat(np.arange(len(counts)), counts)[edges[:-1]]
+    begins = np.flatnonzero(within % STRIDE == 0)
+    halves = summed(place[terms], begins, scaled)
+    owner = np.repeat(np.arange(len(counts)), counts)[begins]
     follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
     halves[:-1] += np.where(follows[:-1, None], halves[1:], 0)
-    full = follows | (within[edges[:-1]] == 0)  # the last half alone is part of the passage before
+    full = follows | (within[begins] == 0)  # the last half alone is part of the passage before
     vectors = halves[full]
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), edges[:-1][full], owner[full]
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), begins[full], owner[full]
 
 
 def rare_words(items: list[np.ndarray], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -260,11 +270,15 @@ def find_items(docs: DataFrame, items: DataFrame, rare: bool = True) -> DataFram
         return docs.sparkSession.createDataFrame([], FOUND)
     stretches = count_terms(docs)
     idf = np.log((1 + stretches.max()) / (1 + stretches)) + 0.1
-    passages = sampled_passages(docs, items, SAMPLE_WORDS / max(stretches.sum(), 1))
-    known = shared_terms(passages)
+    known = stretches >= max(SHARING, stretches.max() / RARE)
     known[term_ids([row.text.encode() for row in asked])[0]] = True
     used = np.flatnonzero(known)
-    _, axes = latent_space(passages, idf, used)
+    texts = docs.select("text")
+    share = FIRST_WORDS / max(stretches.sum(), 1)
+    some = texts.where(fraction("text") < share) if share < 1 else texts
+    first = stored(cut_passages(some.unionByName(items.select("text"))).distinct())
+    _, axes = latent_space(first, idf, used)
+    axes = refined(cut_passages(texts.unionByName(items.select("text"))), idf, used, axes)
     scaled = axes[:, COMMON if axes.shape[1] > 2 * COMMON else 0:] * idf[used, None].astype(np.float32)
     pairs = search(docs, asked, idf, used, scaled, rare)
     return pairs.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))

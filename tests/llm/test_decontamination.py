@@ -24,6 +24,22 @@ def test_singular_values_equal_those_of_a_full_decomposition(spark):
     assert np.all(np.abs((axes[:3] * found[:, :3].T).sum(axis=1)) > 0.98)
 
 
+def test_all_passages_shape_the_space_and_not_only_the_first_ones(spark):
+    """A few passages give the first guess; what the others have in common must then be found as well."""
+    rng = np.random.default_rng(3)
+    topics = np.stack([rng.permutation(1 / np.arange(1, 301) ** 1.5) for _ in range(4)])
+    rows = [rng.choice(300, 64, p=topics[i % 4 if i >= 40 else 0] / topics[0].sum()).astype(np.uint16) for i in range(800)]
+    matrix = np.stack([np.bincount(row, minlength=300) / 8 for row in rows])
+    passages = spark.createDataFrame([(bytearray(row.tobytes()),) for row in rows], "terms binary").repartition(3)
+    some = spark.createDataFrame([(bytearray(row.tobytes()),) for row in rows[:40]], "terms binary")
+    idf, used = np.ones(decontamination.TERMS), np.arange(300)
+    _, first = decontamination.latent_space(some, idf, used, 20)
+    exact = np.linalg.svd(matrix, full_matrices=False)[2][:4]
+    kept = [np.linalg.norm(exact @ axes) ** 2 / 4 for axes in (first, decontamination.refined(passages, idf, used, first))]
+    print(kept)
+    assert kept[0] < 0.7 and kept[1] > 0.9
+
+
 def test_recall_through_the_latent_space_with_thousands_of_items(spark):
     """Whole items, and items with every tenth word changed, between other words of the same vocabulary."""
     rng = random.Random(8)
