@@ -19,6 +19,8 @@ from quarry.session import checkpoint_root
 SPACE = r"\x20\x09-\x0D"
 #: Bytes of text that a Python task looks at together.
 PIECE_BYTES = 4 << 20
+#: Bytes of text whose words are hashed together: few enough to stay in the processor's cache.
+RUN_BYTES = 1 << 17
 #: Most groups that are broadcast for being large.
 LARGE_GROUPS = 10_000
 #: Rows of a matrix that tasks add up in one piece.
@@ -154,9 +156,14 @@ def word_hashes(texts: list[bytes], fold: bytes | None = None, start: int = 0) -
 
 
 def _runs(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """The texts together, or, if one is very long, each in parts that end at a space."""
-    if sum(map(len, texts)) <= 2 * PIECE_BYTES:
-        yield texts
+    """A few texts at a time, or, if there is more text than in a piece, each in parts that end at a space."""
+    sizes = np.cumsum([len(text) for text in texts])
+    if not len(sizes):
+        return
+    if sizes[-1] <= 2 * PIECE_BYTES:
+        edges = [0, *(np.flatnonzero(np.diff(sizes // RUN_BYTES)) + 1), len(texts)]
+        for start, end in zip(edges, edges[1:]):
+            yield texts[start:end]
         return
     for text in texts:
         for start, end in _parts(text):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import (LETTERS, few_tasks, fraction, gathered, map_texts, matrix_blocks, pieces, stored, word_hashes)
+from quarry.llm.common import LETTERS, few_tasks, gathered, map_texts, matrix_blocks, pieces, word_hashes
 from quarry.session import read_table
 
 #: For each byte, itself in lower case if it can be in a word or number, else a space.
@@ -30,12 +30,11 @@ STRIDE = 32
 RANK = 128
 EXTRA = 16
 COMMON = 8
-#: Words of the documents, chosen by hash, in which a first guess of the space is found; all passages then shape it.
-FIRST_WORDS = 1 << 20
 #: A term counts in the space if an item has it or this many passages, and one in so many, do.
 SHARING = 4
 RARE = 5000
-#: Terms that are multiplied as a dense matrix, and rows that are added up at once.
+#: Passages that are multiplied together, terms of which that are a dense matrix, and rows that are added up at once.
+PASSAGES_AT_ONCE = 1 << 12
 FREQUENT = 512
 ROWS_AT_ONCE = 1024
 #: Cosine from which a passage is a candidate, the part of an item's length that its words must then
@@ -47,8 +46,9 @@ ANSWER_WORDS = 5
 ANSWER_SHARED = 0.6
 #: Items whose cosines with a few megabytes of text are computed together.
 ITEMS_AT_ONCE = 1024
-#: Words whose rare words are looked up together, which bounds the memory this takes.
+#: Words whose rare words are looked up together, and words of candidates that are compared at once, which bounds the memory this takes.
 SECTION = 1 << 14
+COMPARED = 1 << 18
 FOUND = "doc_id long, item_id long, cosine double, overlap double"
 
 
@@ -117,8 +117,8 @@ def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np
         columns = columns * weight[:, None]
         frequent = np.zeros(0, int)
         total = np.zeros_like(columns)
-        for batch in batches:
-            rows = [row for row in batch.column(0).to_pylist() if row]
+        for part in (batch.slice(start, PASSAGES_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, PASSAGES_AT_ONCE)):
+            rows = [row for row in part.column(0).to_pylist() if row]
             if not rows:
                 continue
             terms, owner = place[np.frombuffer(b"".join(rows), np.uint16)], np.repeat(np.arange(len(rows)), [len(row) // 2 for row in rows])
@@ -150,26 +150,33 @@ def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np
     return product
 
 
-def latent_space(passages: DataFrame, idf: np.ndarray, used: np.ndarray, rank: int = RANK) -> tuple[np.ndarray, np.ndarray]:
+def latent_space(passages: DataFrame, idf: np.ndarray, used: np.ndarray, rank: int = RANK, passes: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """Leading singular values of the TF-IDF matrix A of ``passages`` (terms binary), and its right singular vectors.
 
-    A has a column for each of the terms ``used``.  Randomised: A'A is applied to random columns again and
-    again, and what they then span is decomposed.
+    A has a column for each of the terms ``used``.  Randomised: A'A is applied to random columns, once in
+    each of ``passes`` over all passages, and what they then span is decomposed.
     """
-    basis = np.random.default_rng(0).standard_normal((len(used), min(rank + EXTRA, len(used))), np.float32)
-    for _ in range(2):
-        basis = np.linalg.qr(multiplied(passages, idf, used, basis))[0]
-    values, turn = np.linalg.eigh((basis.T @ multiplied(passages, idf, used, basis)).astype(float))
-    leading = [i for i in np.argsort(-values)[:rank] if values[i] > 1e-6]
-    return np.sqrt(values[leading]), (basis @ turn[:, leading]).astype(np.float32)
+    start = np.random.default_rng(0).standard_normal((len(used), min(rank + EXTRA, len(used))), np.float32)
+    axes = np.linalg.qr(start)[0]
+    for _ in range(passes - 1):
+        axes = refined(passages, idf, used, axes)
+    values, axes = decomposed(multiplied(passages, idf, used, axes), axes)
+    leading = np.flatnonzero(values > 1e-3 * values[0])[:rank]
+    return values[leading], axes[:, leading]
+
+
+def decomposed(product: np.ndarray, axes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and right singular vectors of A from A'A times ``axes`` (Nyström)."""
+    product = product.astype(float)
+    inner = axes.T @ product
+    root = np.linalg.cholesky((inner + inner.T) / 2 + 1e-5 * np.trace(inner) / len(inner) * np.eye(len(inner)))
+    vectors, values, _ = np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)
+    return values, vectors.astype(np.float32)
 
 
 def refined(passages: DataFrame, idf: np.ndarray, used: np.ndarray, axes: np.ndarray) -> np.ndarray:
-    """Right singular vectors of the matrix of all ``passages``, in one pass (Nyström), from ``axes`` that are a first guess."""
-    product = multiplied(passages, idf, used, axes).astype(float)
-    inner = axes.T @ product
-    root = np.linalg.cholesky((inner + inner.T) / 2 + 1e-5 * np.trace(inner) / len(inner) * np.eye(len(inner)))
-    return np.linalg.svd(np.linalg.solve(root, product.T).T, full_matrices=False)[0].astype(np.float32)
+    """Right singular vectors of the matrix of all ``passages``, in one pass, from ``axes`` that are a first guess."""
+    return decomposed(multiplied(passages, idf, used, axes), axes)[1]
 
 
 def cut_passages(docs: DataFrame) -> DataFrame:
@@ -240,6 +247,23 @@ def rare_stretches(terms: np.ndarray, rows: np.ndarray, index: tuple, reach: np.
     return sorted(found)
 
 
+def sharing(item: np.ndarray, terms: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Which of the stretches of ``terms`` from ``firsts`` to before ``lasts`` have enough of an item's terms, in any order."""
+    distinct, times = np.unique(item, return_counts=True)
+    place = np.full(TERMS, len(distinct))
+    place[distinct] = np.arange(len(distinct))
+    width = int((lasts - firsts).max(initial=1))
+    enough = np.zeros(len(firsts), bool)
+    rows = max(COMPARED // width, 1)
+    for start in range(0, len(firsts), rows):
+        first, last = firsts[start:start + rows, None], lasts[start:start + rows, None]
+        found = place[terms[np.minimum(first + np.arange(width), last - 1)]]
+        met = np.zeros((len(first), len(distinct) + 1), bool)
+        met[np.arange(len(first))[:, None], found] = True
+        enough[start:start + rows] = met[:, :-1] @ times / len(item) >= SHARED
+    return enough
+
+
 def common_subsequence(item: list[bytes], passage: list[bytes]) -> int:
     """Length of the longest common subsequence, with one bit for each word of ``item``."""
     places: dict[bytes, int] = {}
@@ -273,12 +297,8 @@ def find_items(docs: DataFrame, items: DataFrame, rare: bool = True) -> DataFram
     known = stretches >= max(SHARING, stretches.max() / RARE)
     known[term_ids([row.text.encode() for row in asked])[0]] = True
     used = np.flatnonzero(known)
-    texts = docs.select("text")
-    share = FIRST_WORDS / max(stretches.sum(), 1)
-    some = texts.where(fraction("text") < share) if share < 1 else texts
-    first = stored(cut_passages(some.unionByName(items.select("text"))).distinct())
-    _, axes = latent_space(first, idf, used)
-    axes = refined(cut_passages(texts.unionByName(items.select("text"))), idf, used, axes)
+    passages = cut_passages(docs.select("text").unionByName(items.select("text")))
+    _, axes = latent_space(passages, idf, used, passes=1)
     scaled = axes[:, COMMON if axes.shape[1] > 2 * COMMON else 0:] * idf[used, None].astype(np.float32)
     pairs = search(docs, asked, idf, used, scaled, rare)
     return pairs.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))
@@ -309,7 +329,7 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
             """Add the pair if the words from ``start`` to ``stop`` of the text hold the item."""
             if row not in split:
                 split[row] = texts[row].translate(WORDS).split()
-            wanted, region = words[item], split[row][max(start, 0):stop]
+            wanted, region = words[item], split[row][start:stop]
             present, answer = set(region), set(wanted[-ANSWER_WORDS:])
             missing = answer - present
             if (len(answer) - len(missing) < ANSWER_SHARED * len(answer) or any(word.isdigit() for word in missing)
@@ -318,12 +338,21 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
             overlap = common_subsequence(wanted, region) / len(wanted)
             if overlap >= SHARED:
                 begin = ends[row] - counts[row]
-                cosine = similarity(listed[item], terms[begin + max(start, 0):min(begin + stop, ends[row])], idf)
+                cosine = similarity(listed[item], terms[begin + start:begin + stop], idf)
                 if overlap == 1:
                     complete.add((row, item))
                 for name, value in zip(out, (documents[row], ids[item], cosine, overlap)):
                     out[name].append(value)
 
+        def check_all(item: int, owners: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> None:
+            """Check the stretches of ``terms`` from ``firsts`` to before ``lasts``, as far as they lie in their texts."""
+            begins = ends[owners] - counts[owners]
+            firsts, lasts = np.maximum(firsts, begins), np.minimum(lasts, ends[owners])
+            enough = sharing(listed[item], terms, firsts, lasts)
+            for row, start, stop in zip(owners[enough].tolist(), (firsts - begins)[enough].tolist(), (lasts - begins)[enough].tolist()):
+                if (row, item) not in complete:
+                    check(row, item, start, stop)
+
         sizes = np.array([len(item) for item in words])
         if len(terms):
             vectors, starts, owner = projected(terms, counts, place, scaled)
@@ -331,25 +360,22 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
             known = np.zeros(TERMS + 1, bool)
             padded = np.append(terms, np.full(PASSAGE, TERMS))
             for first in range(0, len(latent), ITEMS_AT_ONCE):
-                close = vectors @ latent[first:first + ITEMS_AT_ONCE].T >= NEAR
-                for item in np.flatnonzero(close.any(axis=0)) + first:
-                    near = np.flatnonzero(close[:, item - first])
+                close = latent[first:first + ITEMS_AT_ONCE] @ vectors.T >= NEAR
+                for item in np.flatnonzero(close.any(axis=1)) + first:
+                    near = np.flatnonzero(close[item - first])
                     known[listed[item]] = True
                     met = known[padded[starts[near][:, None] + np.arange(PASSAGE)]].sum(axis=1)
                     known[listed[item]] = False
-                    for place in near[met >= MET * min(sizes[item], PASSAGE)]:
-                        row = int(owner[place])
-                        if (row, item) not in complete:
-                            at = starts[place] - (ends[row] - counts[row])
-                            check(row, item, at - sizes[item], at + stops[place] - starts[place] + sizes[item])
+                    near = near[met >= MET * min(sizes[item], PASSAGE)]
+                    check_all(item, owner[near], starts[near] - sizes[item], stops[near] + sizes[item])
         if index:
             reach = sizes + sizes // 2
             holders = np.repeat(np.arange(len(counts)), counts)
-            for item, at in rare_stretches(terms, holders, index, reach):
-                row = int(holders[at])
-                if (row, item) not in complete:
-                    first = at - (ends[row] - counts[row])
-                    check(row, item, first - sizes[item], first + reach[item])
+            found = np.array(rare_stretches(terms, holders, index, reach), np.int64).reshape(-1, 2)
+            for part in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1):
+                if len(part):
+                    item, at = part[0, 0], part[:, 1]
+                    check_all(item, holders[at], at - sizes[item], at + reach[item])
         return out
 
     return map_texts(docs.select("doc_id", "text"), FOUND, look)

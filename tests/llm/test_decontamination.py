@@ -40,6 +40,25 @@ def test_all_passages_shape_the_space_and_not_only_the_first_ones(spark):
     assert kept[0] < 0.7 and kept[1] > 0.9
 
 
+def test_one_pass_over_all_passages_finds_the_space_without_a_first_guess(spark):
+    rng = np.random.default_rng(4)
+    topics = np.stack([rng.permutation(1 / np.arange(1, 301) ** 1.5) for _ in range(4)])
+    rows = [rng.choice(300, 64, p=topics[i % 4] / topics[0].sum()).astype(np.uint16) for i in range(800)]
+    passages = spark.createDataFrame([(bytearray(row.tobytes()),) for row in rows], "terms binary").repartition(3)
+    exact = np.linalg.svd(np.stack([np.bincount(row, minlength=300) for row in rows]), full_matrices=False)[2][:4]
+    _, axes = decontamination.latent_space(passages, np.ones(decontamination.TERMS), np.arange(300), 20, passes=1)
+    assert np.linalg.norm(exact @ axes) ** 2 / 4 > 0.9
+
+
+def test_stretches_with_enough_words_of_an_item_equal_those_counted_one_by_one():
+    rng = np.random.default_rng(6)
+    item, terms = rng.integers(0, 20, 12), rng.integers(0, 30, 5000)
+    firsts = np.sort(rng.integers(0, 4900, 3000))
+    lasts = firsts + rng.integers(1, 60, 3000)
+    counted = [np.isin(item, terms[first:last]).mean() >= decontamination.SHARED for first, last in zip(firsts, lasts)]
+    assert decontamination.sharing(item, terms, firsts, lasts).tolist() == counted and 0 < sum(counted) < 3000
+
+
 def test_recall_through_the_latent_space_with_thousands_of_items(spark):
     """Whole items, and items with every tenth word changed, between other words of the same vocabulary."""
     rng = random.Random(8)
