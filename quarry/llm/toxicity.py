@@ -175,11 +175,12 @@ def fit_toxicity(labelled: DataFrame, languages: LanguageModel) -> ToxicityModel
     """A model from all rows of the columns doc_id, text and toxic (0 or 1).
 
     Rows without a label are left out.  Without rows of both labels the model finds nothing toxic.
+    Each part of ``labelled`` trains a copy, so rows should lie in any order, as a shuffle by id leaves them.
     """
     order = fraction("doc_id", "text")
     rows = stored(labelled.where(F.col("toxic").isNotNull())
                   .select("text", (F.col("toxic") == 1).cast("int").alias("toxic"), order.alias("place"))
-                  .repartition("place").sortWithinPartitions("place"))
+                  .sortWithinPartitions("place", "toxic"))
     held = F.col("place") * HOLD_BACK % 1 < 1 / HOLD_BACK
     model = ToxicityModel()
     model.languages = languages
@@ -279,7 +280,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def learned_toxicity(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """A model from the labelled documents outside the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    # This join alone shuffles texts, which would fill the disk if they moved again; it also mixes them for training.
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(F.col("toxic").isNotNull()).hint("shuffle_hash")
     return fit_toxicity(docs.join(labels, "doc_id").select("doc_id", "text", "toxic"), fit_languages(docs))
 
 

@@ -85,6 +85,18 @@ def test_long_texts_teach_toxicity_as_well(spark):
     assert bad > good and min(len(text) for _, text, toxic in texts if toxic) > 20_000
 
 
+def test_texts_are_shuffled_once_to_learn_toxicity(spark, tables, monkeypatch):
+    plans = []
+    monkeypatch.setattr(toxicity, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or stored(rows))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many labels
+    try:
+        toxicity.learned_toxicity(spark, tables)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans[0].count("Exchange hashpartitioning") == 2, plans[0]  # one for texts, one for labels
+
+
 def test_toxic_documents_are_found_and_others_left_alone(spark, sf001):
     tables = str(Path(sf001).parent / "sf0.1")  # smaller tables hold back too few toxic texts to measure
     labels = spark.read.parquet(f"{tables}/labels.parquet")
