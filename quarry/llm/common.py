@@ -76,6 +76,17 @@ def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Itera
             yield batch.slice(start, end - start)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, once its session sends rows to Python in batches of a piece each, unless it has a limit of its own.
+
+    Batches otherwise hold so many rows whatever their length, and long texts fill the memory of executors.
+    """
+    conf, limit = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, str(PIECE_BYTES * 15 // 16))  # the last row may exceed it
+    return df
+
+
 def map_texts(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[bytes]], dict],
               column: str = "text") -> DataFrame:
     """Apply ``work(rows, texts)`` to a few megabytes of rows at a time.
@@ -94,7 +105,7 @@ def map_texts(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch, list[b
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out[f.name], f.type) for f in fields], schema=fields)
 
-    return df.mapInArrow(run, schema)
+    return small_batches(df).mapInArrow(run, schema)
 
 
 def fraction(*columns: str) -> Column:
@@ -249,4 +260,4 @@ def few_tasks(df: DataFrame, most: int | None = None) -> DataFrame:
     What they return then doesn't grow with the number of files or shuffle partitions.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(min(cores, most or cores), 1))
+    return small_batches(df).coalesce(max(min(cores, most or cores), 1))

@@ -110,11 +110,10 @@ def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np
     weight = idf[used].astype(np.float32)
     place = np.full(TERMS, len(used))
     place[used] = np.arange(len(used))
-    shared = passages.sparkSession.sparkContext.broadcast((basis, weight, place))
+    shared = passages.sparkSession.sparkContext.broadcast((basis * weight[:, None], weight, place))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns, weight, place = shared.value
-        columns = columns * weight[:, None]
         frequent = np.zeros(0, int)
         total = np.zeros_like(columns)
         for part in (batch.slice(start, PASSAGES_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, PASSAGES_AT_ONCE)):
@@ -143,7 +142,8 @@ def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np
             terms, owner = terms[order], owner[order]
             starts = np.flatnonzero(np.diff(terms, prepend=-1))
             total[terms[starts]] += summed(owner, starts, products)
-        yield from matrix_blocks(total * weight[:, None])
+        total *= weight[:, None]
+        yield from matrix_blocks(total)
 
     product = gathered(few_tasks(passages.select("terms")).mapInArrow(multiply, "block int, data binary"), np.float32, *basis.shape)
     shared.destroy()

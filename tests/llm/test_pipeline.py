@@ -6,12 +6,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import exact_dedup, languages, toxicity
-from quarry.llm.common import stored
+from quarry.llm.common import PIECE_BYTES, few_tasks, stored
 
 EXTRA = ["_size", "_name", "_order", "_times", "_start", "_file", "_row", "row", "file", "start", "position", "shard"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} int" for name in EXTRA)
@@ -85,6 +86,17 @@ def test_long_texts_teach_toxicity_as_well(spark):
     assert bad > good and min(len(text) for _, text, toxic in texts if toxic) > 20_000
 
 
+def test_long_texts_come_to_python_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("abcd "), 20_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    found = [row.size for row in few_tasks(docs).mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) <= PIECE_BYTES
+
+
 def test_texts_are_shuffled_once_to_learn_toxicity(spark, tables, monkeypatch):
     plans = []
     monkeypatch.setattr(toxicity, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or stored(rows))
