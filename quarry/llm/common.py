@@ -208,10 +208,11 @@ def rolling(words: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
     return mixed(total)
 
 
-def merge_blocks(parts: DataFrame, combine: Callable[[bytes, bytes], bytes]) -> DataFrame:
+def merge_blocks(parts: DataFrame, combine: Callable[[bytes, bytes], bytes], few: bool = False) -> DataFrame:
     """One row (block, data) per block, from any number of rows with compressed ``data``.
 
     Tasks receive the parts of a block one after another and hold one block at a time.
+    With ``few``, there are no more tasks than cores, however many shuffle partitions there are.
     """
     def run(batches):
         block, data = None, b""
@@ -226,7 +227,8 @@ def merge_blocks(parts: DataFrame, combine: Callable[[bytes, bytes], bytes]) ->
         if block is not None:
             yield block_row(block, data)
 
-    return parts.repartition("block").sortWithinPartitions("block").mapInArrow(run, "block int, data binary")
+    dealt = parts.repartition("block")
+    return (few_tasks(dealt) if few else dealt).sortWithinPartitions("block").mapInArrow(run, "block int, data binary")
 
 
 def block_row(block: int, data: bytes) -> pa.RecordBatch:
@@ -244,12 +246,15 @@ def matrix_blocks(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def gathered(parts: DataFrame, kind: type, rows: int, width: int) -> np.ndarray:
-    """The sum of blocks of a ``rows`` x ``width`` matrix that tasks have each filled in part."""
+    """The sum of blocks of a ``rows`` x ``width`` matrix that tasks have each filled in part.
+
+    Each partition of the sum is fetched by a job of its own, so there are few.
+    """
     def add(one: bytes, two: bytes) -> bytes:
         return (np.frombuffer(one, kind) + np.frombuffer(two, kind)).tobytes()
 
     total = np.zeros((-(-rows // BLOCK), BLOCK * width), kind)
-    for number, data in merge_blocks(parts, add).toLocalIterator():
+    for number, data in merge_blocks(parts, add, few=True).toLocalIterator():
         total[number] = np.frombuffer(zstandard.decompress(data), kind)
     return total.reshape(-1, width)[:rows]
 

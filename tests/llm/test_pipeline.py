@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import exact_dedup, languages, toxicity
-from quarry.llm.common import PIECE_BYTES, few_tasks, stored
+from quarry.llm.common import BLOCK, PIECE_BYTES, few_tasks, gathered, matrix_blocks, stored
 
 EXTRA = ["_size", "_name", "_order", "_times", "_start", "_file", "_row", "row", "file", "start", "position", "shard"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{name} int" for name in EXTRA)
@@ -97,6 +97,26 @@ def test_long_texts_come_to_python_a_few_megabytes_at_a_time(spark):
     assert sum(found) >= 30_000_000 and max(found) <= PIECE_BYTES
 
 
+def test_a_matrix_is_gathered_by_few_jobs_however_many_shuffle_partitions_there_are(spark):
+    def fill(batches):
+        for _ in batches:
+            yield from matrix_blocks(np.arange(40 * BLOCK * 2).reshape(-1, 2))
+
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    known = len(jobs())
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        total = gathered(spark.range(0, 3, 1, 3).mapInArrow(fill, "block int, data binary"), np.int64, 40 * BLOCK, 2)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert (total == 3 * np.arange(40 * BLOCK * 2).reshape(-1, 2)).all()
+    assert len(jobs()) - known <= 10
+
+
 def test_texts_are_shuffled_once_to_learn_toxicity(spark, tables, monkeypatch):
     plans = []
     monkeypatch.setattr(toxicity, "stored", lambda rows: plans.append(rows._jdf.queryExecution().executedPlan().toString()) or stored(rows))
