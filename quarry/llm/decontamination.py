@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import LETTERS, few_tasks, gathered, map_texts, matrix_blocks, pieces, word_hashes
+from quarry.llm.common import LETTERS, few_tasks, gathered, map_texts, matrix_blocks, stored, word_hashes
 from quarry.session import read_table
 
 #: For each byte, itself in lower case if it can be in a word or number, else a space.
@@ -58,22 +58,26 @@ def term_ids(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return (hashes % np.uint64(TERMS)).astype(np.int64), counts
 
 
-def count_terms(docs: DataFrame) -> np.ndarray:
-    """In how many stretches of ``PASSAGE`` words each term occurs, over all of ``docs``."""
+def count_terms(passages: DataFrame) -> np.ndarray:
+    """In how many of ``passages`` (terms binary) each term occurs."""
     def count(batches):
         totals = np.zeros(TERMS, np.int64)
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                texts = [text or b"" for text in piece.column("text").cast(pa.binary()).to_pylist()]
-                terms, counts = term_ids(texts)
-                ends = np.cumsum(counts)
-                within = np.arange(len(terms)) - np.repeat(ends - counts, counts)
-                passage = np.cumsum(within % PASSAGE == 0)
-                pairs = np.sort(passage * TERMS + terms)
-                totals += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % TERMS, minlength=TERMS)
+        for rows in passage_runs(batches):
+            owner = np.repeat(np.arange(len(rows)), [len(row) // 2 for row in rows])
+            pairs = np.sort(owner * TERMS + np.frombuffer(b"".join(rows), np.uint16))
+            totals += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % TERMS, minlength=TERMS)
         yield from matrix_blocks(totals)
 
-    return gathered(few_tasks(docs.select("text")).mapInArrow(count, "block int, data binary"), np.int64, TERMS, 1).ravel()
+    return gathered(few_tasks(passages.select("terms")).mapInArrow(count, "block int, data binary"), np.int64, TERMS, 1).ravel()
+
+
+def passage_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The terms of up to ``PASSAGES_AT_ONCE`` passages at a time, without empty ones."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PASSAGES_AT_ONCE):
+            rows = [row for row in batch.column(0).slice(start, PASSAGES_AT_ONCE).to_pylist() if row]
+            if rows:
+                yield rows
 
 
 def weighted(terms: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +120,7 @@ def multiplied(passages: DataFrame, idf: np.ndarray, used: np.ndarray, basis: np
         columns, weight, place = shared.value
         frequent = np.zeros(0, int)
         total = np.zeros_like(columns)
-        for part in (batch.slice(start, PASSAGES_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, PASSAGES_AT_ONCE)):
-            rows = [row for row in part.column(0).to_pylist() if row]
-            if not rows:
-                continue
+        for rows in passage_runs(batches):
             terms, owner = place[np.frombuffer(b"".join(rows), np.uint16)], np.repeat(np.arange(len(rows)), [len(row) // 2 for row in rows])
             terms, owner = terms[terms < len(columns)], owner[terms < len(columns)]
             if not len(frequent):
@@ -292,13 +293,14 @@ def find_items(docs: DataFrame, items: DataFrame, rare: bool = True) -> DataFram
     asked = [row for row in items.collect() if row.text.encode().translate(WORDS).split()]
     if not asked:
         return docs.sparkSession.createDataFrame([], FOUND)
-    stretches = count_terms(docs)
+    # Stored, as cutting and multiplying in the same tasks would take two Python workers for each core.
+    passages = stored(cut_passages(docs))
+    stretches = count_terms(passages)
     idf = np.log((1 + stretches.max()) / (1 + stretches)) + 0.1
     known = stretches >= max(SHARING, stretches.max() / RARE)
     known[term_ids([row.text.encode() for row in asked])[0]] = True
     used = np.flatnonzero(known)
-    passages = cut_passages(docs.select("text").unionByName(items.select("text")))
-    _, axes = latent_space(passages, idf, used, passes=1)
+    _, axes = latent_space(passages.unionByName(stored(cut_passages(items))), idf, used, passes=1)
     scaled = axes[:, COMMON if axes.shape[1] > 2 * COMMON else 0:] * idf[used, None].astype(np.float32)
     pairs = search(docs, asked, idf, used, scaled, rare)
     return pairs.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("overlap").alias("overlap"))

@@ -59,6 +59,16 @@ def test_stretches_with_enough_words_of_an_item_equal_those_counted_one_by_one()
     assert decontamination.sharing(item, terms, firsts, lasts).tolist() == counted and 0 < sum(counted) < 3000
 
 
+def test_texts_are_cut_before_their_passages_are_multiplied(spark, monkeypatch):
+    """Both in one task would take two Python workers for each core."""
+    plans, multiplied = [], decontamination.multiplied
+    monkeypatch.setattr(decontamination, "multiplied", lambda passages, *rest: (
+        plans.append(passages._jdf.queryExecution().executedPlan().toString()), multiplied(passages, *rest))[1])
+    docs = spark.createDataFrame([(i, f"one two three {i} five six") for i in range(40)], "doc_id long, text string")
+    decontamination.find_items(docs, spark.createDataFrame([(1, "two three 7 five six")], "item_id long, text string"))
+    assert plans and not any("MapInArrow" in plan for plan in plans)
+
+
 def test_recall_through_the_latent_space_with_thousands_of_items(spark):
     """Whole items, and items with every tenth word changed, between other words of the same vocabulary."""
     rng = random.Random(8)
