@@ -192,19 +192,25 @@ def cut_passages(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("text"), "terms binary", cut)
 
 
-def projected(terms: np.ndarray, counts: np.ndarray, place: np.ndarray, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit latent vectors of all passages, the places where they start, and the text each is of.
+def projected(terms: np.ndarray, counts: np.ndarray, place: np.ndarray, scaled: np.ndarray,
+              wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit latent vectors of the passages that start at ``wanted`` places, these places, and the text each is of.
 
     Passages are ``PASSAGE`` words long and start every ``STRIDE`` words, half of that.
     """
     within = np.arange(len(terms)) - np.repeat(np.cumsum(counts) - counts, counts)
     begins = np.flatnonzero(within % STRIDE == 0)
-    halves = summed(place[terms], begins, scaled)
     owner = np.repeat(np.arange(len(counts)), counts)[begins]
     follows = np.append(owner[1:] == owner[:-1], False)[:len(owner)]
-    halves[:-1] += np.where(follows[:-1, None], halves[1:], 0)
     full = follows | (within[begins] == 0)  # the last half alone is part of the passage before
-    vectors = halves[full]
+    full &= wanted[begins]
+    needed = full | np.append(False, full & follows)[:len(full)]
+    lengths = np.diff(begins, append=len(terms))
+    words, lengths = place[terms[np.repeat(needed, lengths)]], lengths[needed]
+    halves = np.zeros((len(begins) + 1, scaled.shape[1]), np.float32)
+    halves[:-1][needed] = summed(words, np.cumsum(lengths) - lengths, scaled)
+    first = np.flatnonzero(full)
+    vectors = halves[first] + np.where(follows[first, None], halves[first + 1], 0)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), begins[full], owner[full]
 
 
@@ -248,6 +254,31 @@ def rare_stretches(terms: np.ndarray, rows: np.ndarray, index: tuple, reach: np.
     return sorted(found)
 
 
+def fewest_rare(items: list[np.ndarray], idf: np.ndarray, index: tuple) -> np.ndarray:
+    """How many places of a text have rare words of each item, at least, if the text has ``SHARED`` of its words.
+
+    Fewer than the words counted in ``rare_words`` if an item repeats a rare word, which the text may have once.
+    """
+    fewest = []
+    for words, least in zip(items, index[2].tolist()):
+        needed = int(np.ceil(SHARED * len(words) - 1e-9))
+        times = np.unique(words[np.argsort(-idf[words], kind="stable")][:len(words) - needed + least], return_counts=True)[1]
+        fewest.append(int(np.searchsorted(np.cumsum(np.sort(times)[::-1]), least)) + 1)
+    return np.array(fewest)
+
+
+def promising(terms: np.ndarray, rows: np.ndarray, index: tuple, fewest: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each place, whether a passage that starts there can hold an item, with as many words around it as the item has.
+
+    All others lack too many rare words of every item to pass ``sharing``.
+    """
+    found = np.array(rare_stretches(terms, rows, (*index[:2], fewest), PASSAGE + 2 * sizes), np.int64).reshape(-1, 2)
+    items, places = found.T
+    first = np.bincount(np.maximum(places - PASSAGE - sizes[items] + 1, 0), minlength=len(terms) + 1)
+    after = np.bincount(np.minimum(places + sizes[items] + 1, len(terms)), minlength=len(terms) + 1)
+    return np.cumsum(first - after)[:-1] > 0
+
+
 def sharing(item: np.ndarray, terms: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
     """Which of the stretches of ``terms`` from ``firsts`` to before ``lasts`` have enough of an item's terms, in any order."""
     distinct, times = np.unique(item, return_counts=True)
@@ -315,11 +346,12 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
     listed = [term_ids([row.text.encode()])[0] for row in items]
     latent = np.stack([scaled[place[terms]].sum(axis=0) for terms in listed])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    index = rare_words(listed, idf)
     shared = docs.sparkSession.sparkContext.broadcast(
-        ([row.item_id for row in items], words, idf, listed, latent, place, scaled, rare_words(listed, idf) if rare else None))
+        ([row.item_id for row in items], words, idf, listed, latent, place, scaled, index, fewest_rare(listed, idf, index)))
 
     def look(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        ids, words, idf, listed, latent, place, scaled, index = shared.value
+        ids, words, idf, listed, latent, place, scaled, index, fewest = shared.value
         terms, counts = term_ids(texts)
         ends = np.cumsum(counts)
         out = {"doc_id": [], "item_id": [], "cosine": [], "overlap": []}
@@ -356,8 +388,10 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
                     check(row, item, start, stop)
 
         sizes = np.array([len(item) for item in words])
+        holders = np.repeat(np.arange(len(counts)), counts)
         if len(terms):
-            vectors, starts, owner = projected(terms, counts, place, scaled)
+            wanted = promising(terms, holders, index, fewest, sizes)
+            vectors, starts, owner = projected(terms, counts, place, scaled, wanted)
             stops = np.minimum(starts + PASSAGE, ends[owner])
             known = np.zeros(TERMS + 1, bool)
             padded = np.append(terms, np.full(PASSAGE, TERMS))
@@ -370,9 +404,8 @@ def search(docs: DataFrame, items: list, idf: np.ndarray, used: np.ndarray, scal
                     known[listed[item]] = False
                     near = near[met >= MET * min(sizes[item], PASSAGE)]
                     check_all(item, owner[near], starts[near] - sizes[item], stops[near] + sizes[item])
-        if index:
+        if rare:
             reach = sizes + sizes // 2
-            holders = np.repeat(np.arange(len(counts)), counts)
             found = np.array(rare_stretches(terms, holders, index, reach), np.int64).reshape(-1, 2)
             for part in np.split(found, np.flatnonzero(np.diff(found[:, 0])) + 1):
                 if len(part):

@@ -59,6 +59,31 @@ def test_stretches_with_enough_words_of_an_item_equal_those_counted_one_by_one()
     assert decontamination.sharing(item, terms, firsts, lasts).tolist() == counted and 0 < sum(counted) < 3000
 
 
+def test_only_passages_that_can_hold_an_item_are_projected():
+    """Items repeat words, and some texts hold parts of them that are just large enough."""
+    rng = np.random.default_rng(7)
+    idf = rng.uniform(0.5, 8, decontamination.TERMS)
+    items = [rng.choice(rng.integers(0, 3000, 20), size) for size in (15, 30, 45, 60)]
+    texts = [rng.integers(0, 3000, size) for size in rng.integers(1, 900, 60)]
+    for i, text in enumerate(texts[::3]):
+        part = rng.permutation(items[i % 4])[:int(np.ceil(0.7 * len(items[i % 4])))]
+        text[rng.permutation(len(text))[:len(part)] if len(text) < 150 else slice(50, 50 + len(part))] = part[:len(text)]
+    terms, counts = np.concatenate(texts), np.array([len(text) for text in texts])
+    rows, ends, sizes = np.repeat(np.arange(60), counts), np.cumsum(counts), np.array([len(item) for item in items])
+    index = decontamination.rare_words(items, idf)
+    wanted = decontamination.promising(terms, rows, index, decontamination.fewest_rare(items, idf, index), sizes)
+    place, scaled = np.arange(decontamination.TERMS), rng.normal(size=(decontamination.TERMS, 8)).astype(np.float32)
+    every, starts, owner = decontamination.projected(terms, counts, place, scaled, np.ones(len(terms), bool))
+    some, kept, _ = decontamination.projected(terms, counts, place, scaled, wanted)
+    assert np.array_equal(kept, starts[wanted[starts]]) and np.allclose(some, every[wanted[starts]], atol=1e-5)
+    holding = np.zeros(len(starts), bool)
+    for item in items:
+        firsts = np.maximum(starts - len(item), (ends - counts)[owner])
+        lasts = np.minimum(np.minimum(starts + decontamination.PASSAGE, ends[owner]) + len(item), ends[owner])
+        holding |= decontamination.sharing(item, terms, firsts, lasts)
+    assert holding.sum() > 20 and wanted[starts[holding]].all() and wanted[starts].mean() < 0.5
+
+
 def test_texts_are_cut_before_their_passages_are_multiplied(spark, monkeypatch):
     """Both in one task would take two Python workers for each core."""
     plans, multiplied = [], decontamination.multiplied
